@@ -10,6 +10,8 @@ skew of the groups.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +19,29 @@ from pyspark.sql import functions as F
 BUCKET = "_order_bucket"
 
 
-def quantile_buckets(df: DataFrame, order_col: str, num_buckets: int = 1024,
-                     rel_error: float = 0.0005) -> DataFrame:
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 16
+MAX_BUCKETS = 65536
+
+
+def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets so that each holds about ``rows_per_bucket`` rows (between 16 and 65,536)."""
+    n = df.count()
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+
+
+def quantile_buckets(df: DataFrame, order_col: str, num_buckets: int | None = None,
+                     rel_error: float | None = None) -> DataFrame:
     """Add an order-preserving bucket number from approximate quantiles of ``order_col``.
 
-    The quantile sketch is merged across partitions; only the (at most
-    ``num_buckets``) split points reach the driver.
+    The number of buckets grows with the rows (``bucket_count``) unless
+    given.  The quantile sketch is merged across partitions; only the split
+    points (at most ``num_buckets``) reach the driver.
     """
+    if num_buckets is None:
+        num_buckets = bucket_count(df)
+    if rel_error is None:
+        rel_error = 1.0 / (4 * num_buckets)
     probs = [i / num_buckets for i in range(1, num_buckets)]
     qs = df.approxQuantile(order_col, probs, rel_error) if num_buckets > 1 else []
     splits = sorted(set(float(q) for q in qs if q is not None))

@@ -26,9 +26,22 @@ def scaled_columns(scaling: str) -> list[str]:
     return list(COMPONENTS) if scaling == MINMAX else [*COMPONENTS, "amount"]
 
 
+def valid_base(raw: DataFrame) -> DataFrame:
+    """Valid records, one per id, projected to the columns preparation keeps."""
+    return valid_transactions(raw).select("txn_id", "time", *COMPONENTS, "amount", "label")
+
+
 def prepare(raw: DataFrame, balance: bool = True, scaling: str = MINMAX) -> DataFrame:
     """One prepared variant of raw transactions (statistics over the output rows)."""
-    base = valid_transactions(raw).select("txn_id", "time", *COMPONENTS, "amount", "label")
+    return prepare_valid(valid_base(raw), balance, scaling)
+
+
+def prepare_valid(base: DataFrame, balance: bool = True, scaling: str = MINMAX) -> DataFrame:
+    """One prepared variant from already validated, de-duplicated records (see ``valid_base``).
+
+    Callers preparing several variants persist ``base`` once and derive
+    every variant from it, so the raw table is scanned and de-duplicated once.
+    """
     kept = undersample(base) if balance else base
     numbered = add_row_index(kept, label_desc_order(), id_col="id")
     cols = scaled_columns(scaling)
@@ -36,9 +49,10 @@ def prepare(raw: DataFrame, balance: bool = True, scaling: str = MINMAX) -> Data
     return apply_scaler(numbered, stats, cols, scaling).select(*PREPARED_COLUMNS)
 
 
-def prepare_variant(raw: DataFrame, code: int) -> DataFrame:
+def prepare_variant(base: DataFrame, code: int) -> DataFrame:
+    """Variant ``code`` from validated records (``valid_base``)."""
     balance, scaling = VARIANTS[code]
-    return prepare(raw, balance, scaling)
+    return prepare_valid(base, balance, scaling)
 
 
 def with_variant(df: DataFrame, code: int) -> DataFrame:

@@ -61,16 +61,39 @@ def undersample(valid: DataFrame, key: str = "txn_id", label: str = "label",
     """Every row of the rarer class plus as many rows of the other, the smallest by hash.
 
     ``valid`` has one row per id and labels 0 or 1.  Both classes end with
-    min(p, q) rows.
+    min(p, q) rows.  One pass over the rows builds a (label, hash prefix)
+    histogram; a small window over it gives both class sizes and the prefix
+    where the larger class is cut, so only that prefix's rows are ranked.
     """
-    counts = {r[label]: r["c"] for r in valid.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect()}
-    p, q = counts.get(1, 0), counts.get(0, 0)
-    k = min(p, q)
-    ones = valid.where(F.col(label) == 1)
-    zeros = valid.where(F.col(label) == 0)
-    if p <= q:
-        return ones.unionByName(smallest_by_hash(zeros, k, key, salt))
-    return smallest_by_hash(ones, k, key, salt).unionByName(zeros)
+    hashed = valid.withColumn("_h", stable_hash(salt, F.col(key))).withColumn(
+        "_prefix", F.shiftright(F.col("_h"), 32 - PREFIX_BITS)
+    )
+    hist = hashed.groupBy(label, "_prefix").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(label).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0)
+    cut = (
+        hist.withColumn("_upto", F.sum("_c").over(upto))
+        .withColumn("_total", F.sum("_c").over(Window.partitionBy(label)))
+        .withColumn("_k", F.min("_total").over(Window.partitionBy()))
+        .withColumn("_classes", F.size(F.collect_set(label).over(Window.partitionBy())))
+        .where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_c") < F.col("_k")))
+        .collect()
+    )
+    if not cut or cut[0]["_classes"] < 2:
+        return valid.limit(0)
+    totals = {r[label]: r["_total"] for r in cut}
+    bigger = max(totals, key=lambda c: (totals[c], c))
+    if totals[bigger] == min(totals.values()):
+        return valid
+    edge_row = next(r for r in cut if r[label] == bigger)
+    boundary = int(edge_row["_prefix"])
+    need = int(edge_row["_k"]) - (int(edge_row["_upto"]) - int(edge_row["_c"]))
+    smaller = hashed.where(F.col(label) != bigger)
+    big = hashed.where(F.col(label) == bigger)
+    whole = big.where(F.col("_prefix") < boundary)
+    edge = big.where(F.col("_prefix") == boundary).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_prefix").orderBy("_h", key))
+    ).where(F.col("_r") <= need).drop("_r")
+    return smaller.unionByName(whole).unionByName(edge).drop("_h", "_prefix")
 
 
 def sample_exact(valid: DataFrame, k: int | None = None, key: str = "txn_id", label: str = "label",
@@ -101,15 +124,14 @@ def add_row_index(df: DataFrame, order_cols: list, id_col: str = "id", key: str
     """Number rows densely 1..n in the order of ``order_cols`` (which must end with a unique key).
 
     The first order columns are expected to take few values (a class label
-    here); the last is a numeric unique key cut into quantile buckets.  Each
-    row's number is the count of rows in earlier (group, bucket) cells, from
-    a small broadcastable table, plus its row_number inside its cell.
+    here); the last is a numeric unique key cut into quantile buckets whose
+    number grows with the rows (about a million rows each).  Each row's
+    number is the count of rows in earlier (group, bucket) cells, from a
+    small broadcast table, plus its row_number inside its cell.
     """
     *lead, last = order_cols
     lead_names = [f"_lead{i}" for i in range(len(lead))]
     keyed = df.select("*", *[c.alias(n) for c, n in zip(lead, lead_names)])
-    if num_buckets is None:
-        num_buckets = 256
     bucketed = quantile_buckets(keyed, last, num_buckets)
     cells = bucketed.groupBy(*lead_names, "_order_bucket").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.orderBy(*[F.col(n) for n in lead_names], F.col("_order_bucket")).rowsBetween(

@@ -8,7 +8,6 @@ the small assembled training and test sets while fitting.
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from rarebird.functions.rates import rate_columns
 from rarebird.operators import grid as grids
 from rarebird.operators import metrics, models, trials
+from rarebird.operators.caching import cached
 from rarebird.operators.features import assemble_features
 from rarebird.operators.preparation import VARIANTS
 from rarebird.operators.splitting import SPLIT_SEED, fold_of, is_train
@@ -46,18 +46,6 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-@contextmanager
-def cached(*dfs: DataFrame):
-    """Persist DataFrames for the duration of a block (recomputed from lineage if an executor is lost)."""
-    for d in dfs:
-        d.persist()
-    try:
-        yield dfs
-    finally:
-        for d in dfs:
-            d.unpersist()
-
-
 def _fit_and_predict(spark, base_dir, family, params) -> DataFrame:
     train, test = assembled_split(prepared_variant(spark, base_dir, 1))
     model = models.fit(family, train, params)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarebird.operators import cleaning, features, sampling, scaling, splitting
-from rarebird.operators.preparation import prepare
+from rarebird.operators.caching import cached
+from rarebird.operators.preparation import prepare_valid, valid_base
 from rarebird.session import work_dir
 from rarebird.sources.tables import COMPONENTS, card_txn, model_predictions
 
@@ -137,6 +138,25 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.features_array(_valid(spark, base_dir))
 
 
+def merchant_fraud_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled transactions, frauds, genuine ones and the fraud rate per merchant.
+
+    Copies of a txn_id count once and unlabelled records are left out.  The
+    aggregation combines per partition before the shuffle, so a merchant
+    holding a large share of all rows costs no more than any other.
+    """
+    labelled = _distinct_txn(spark, base_dir).where(F.col("label").isin(0, 1))
+    counts = labelled.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("transactions"),
+        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("bigint").alias("frauds"),
+    )
+    return counts.select(
+        "merchant_id", "transactions", "frauds",
+        (F.col("transactions") - F.col("frauds")).alias("genuine"),
+        (F.col("frauds").cast("double") / F.col("transactions").cast("double")).alias("fraud_rate"),
+    )
+
+
 def prepare_transactions(spark: SparkSession, base_dir: str, balance: bool = True, scaling_method: str = "minmax",
                          out_dir: str | None = None) -> DataFrame:
     """Prepare one dataset variant and overwrite the prepared table.
@@ -149,8 +169,9 @@ def prepare_transactions(spark: SparkSession, base_dir: str, balance: bool = Tru
     out_dir = out_dir or work_dir(spark, "prepare_transactions")
     raw = card_txn(spark, base_dir)
     cleaning.quarantine(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    prepared = prepare(raw, balance, scaling_method)
-    prepared.write.mode("overwrite").parquet(os.path.join(out_dir, "prepared"))
+    base = valid_base(raw)
+    with cached(base):
+        prepare_valid(base, balance, scaling_method).write.mode("overwrite").parquet(os.path.join(out_dir, "prepared"))
     result = spark.read.parquet(os.path.join(out_dir, "prepared"))
     scaling.range_audit(result, COMPONENTS).write.mode("overwrite").parquet(os.path.join(out_dir, "range_audit"))
     return result
@@ -298,6 +319,15 @@ WITH {_BALANCED_CTE}
 SELECT * FROM b
 """
 
+MERCHANT_FRAUD_RATES_SQL = """
+WITH d AS (SELECT DISTINCT txn_id, merchant_id, label FROM card_txn WHERE label IN (0, 1))
+SELECT merchant_id, CAST(COUNT(*) AS BIGINT) AS transactions,
+       CAST(SUM(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS frauds,
+       CAST(COUNT(*) - SUM(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS genuine,
+       CAST(SUM(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS fraud_rate
+FROM d GROUP BY merchant_id
+"""
+
 ADD_ROW_INDEX_SQL = f"""
 WITH {_DISTINCT_CTE}
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY label DESC NULLS LAST, txn_id) AS BIGINT) AS id, * FROM d

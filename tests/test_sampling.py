@@ -60,3 +60,20 @@ def test_folds_cover_training_rows_only(spark):
     train = splitting.train_test_split(df).where("is_train")
     assert folds.count() == train.count()
     assert {r.fold for r in folds.select("fold").distinct().collect()} == {0, 1, 2, 3, 4}
+
+
+def test_undersample_cuts_the_larger_class_whichever_it_is(spark):
+    df = _labelled(spark, positives=20, negatives=3, partitions=4)
+    out = sampling.undersample(df).collect()
+    counts = {1: 0, 0: 0}
+    for r in out:
+        counts[r.label] += 1
+    assert counts == {1: 3, 0: 3}
+    want = (df.where("label = 1").withColumn("h", stable_hash("sample:9", F.col("txn_id")))
+            .orderBy("h", "txn_id").limit(3).collect())
+    assert {r.txn_id for r in out if r.label == 1} == {r.txn_id for r in want}
+
+
+def test_undersample_with_one_class_is_empty(spark):
+    df = _labelled(spark, positives=0, negatives=5)
+    assert sampling.undersample(df).count() == 0
