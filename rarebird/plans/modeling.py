@@ -115,15 +115,27 @@ def flagship_tree_eval(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.evaluate(scored, by=("_all",), rounded=False).drop("_all")
 
 
-def _splits(prepared: DataFrame, repeats: int, seed: int = SPLIT_SEED) -> dict:
-    return {r: assembled_split(prepared, r, seed) for r in range(1, repeats + 1)}
+def assembled_repeats(prepared: DataFrame, repeats, seed: int = SPLIT_SEED) -> tuple[DataFrame, dict]:
+    """Assembled rows with one side flag per repeat, and each repeat's (train, test) filters of it.
+
+    Caching the returned base once serves every repeat: the splits are
+    filters over it, so memory holds the data once, not once per repeat.
+    """
+    repeats = list(repeats)
+    base = assemble_features(prepared).select(
+        "txn_id", "features", "label",
+        *[is_train("txn_id", r, seed).alias(f"_train_{r}") for r in repeats],
+    )
+    keep = ["txn_id", "features", "label"]
+    splits = {r: (base.where(F.col(f"_train_{r}")).select(*keep), base.where(~F.col(f"_train_{r}")).select(*keep))
+              for r in repeats}
+    return base, splits
 
 
 def _sweep(spark: SparkSession, prepared: DataFrame, families, repeats: int, seed: int = SPLIT_SEED,
            grids_by_family: dict | None = None) -> DataFrame:
-    splits = _splits(prepared, repeats, seed)
-    frames = [d for pair in splits.values() for d in pair]
-    with cached(*frames):
+    base, splits = assembled_repeats(prepared, range(1, repeats + 1), seed)
+    with cached(base):
         return grids.grid_search(spark, splits, families, grids_by_family)
 
 

@@ -55,9 +55,16 @@ def select_by_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Components rescaled to [0, 1]; time, amount and label untouched."""
-    df = _distinct_txn(spark, base_dir).select(*RECORD_COLUMNS)
-    return scaling.minmax_scale(df, COMPONENTS)
+    """Components rescaled to [0, 1]; time, amount and label untouched.
+
+    Minimum and maximum are unaffected by exact copies, so the statistics
+    come straight from the raw scan (no shuffle); only the output is made
+    one row per transaction.
+    """
+    raw = card_txn(spark, base_dir)
+    stats = scaling.fit_scaler(raw, COMPONENTS, scaling.MINMAX)
+    df = cleaning.dedup_by_key(raw, "txn_id").select(*RECORD_COLUMNS)
+    return scaling.apply_scaler(df, stats, COMPONENTS, scaling.MINMAX)
 
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,8 +79,12 @@ def scaler_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def range_audit(spark: SparkSession, base_dir: str, bound: float = 1.1) -> DataFrame:
-    """Each component's range, flagged when outside [-bound, bound]."""
-    return scaling.range_audit(_distinct_txn(spark, base_dir), COMPONENTS, bound)
+    """Each component's range, flagged when outside [-bound, bound].
+
+    Copies cannot change a minimum or maximum, so this is one aggregation
+    over the raw scan with no de-duplication shuffle.
+    """
+    return scaling.range_audit(card_txn(spark, base_dir), COMPONENTS, bound)
 
 
 def attach_columns(spark: SparkSession, base_dir: str) -> DataFrame:
