@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rarebird.operators.cleaning import valid_transactions
 from rarebird.operators.sampling import add_row_index, label_desc_order, undersample
 from rarebird.operators.scaling import MINMAX, ZSCORE, apply_scaler, fit_scaler
+from rarebird.session import checkpoint_root
 from rarebird.sources.tables import COMPONENTS
 
 PREPARED_COLUMNS = ["id", "txn_id", "time", *COMPONENTS, "amount", "label"]
@@ -41,11 +42,21 @@ def prepare_valid(base: DataFrame, balance: bool = True, scaling: str = MINMAX)
 
     Callers preparing several variants persist ``base`` once and derive
     every variant from it, so the raw table is scanned and de-duplicated once.
+
+    The balanced rows feed several passes (bucket count, quantiles, cell
+    counts, numbering, statistics), so they are checkpointed once to the
+    shared checkpoint folder instead of re-running the sampling each time.
+    Numbering does not change the rows, so the statistics are fitted on the
+    kept rows directly.
     """
-    kept = undersample(base) if balance else base
-    numbered = add_row_index(kept, label_desc_order(), id_col="id")
+    if balance:
+        checkpoint_root(base.sparkSession)
+        kept = undersample(base).checkpoint()
+    else:
+        kept = base
     cols = scaled_columns(scaling)
-    stats = fit_scaler(numbered, cols, scaling)
+    stats = fit_scaler(kept, cols, scaling)
+    numbered = add_row_index(kept, label_desc_order(), id_col="id")
     return apply_scaler(numbered, stats, cols, scaling).select(*PREPARED_COLUMNS)
 
 
