@@ -3,9 +3,10 @@
 Sampling is keyed by the portable hash, never by ``rand()`` or
 ``randomSplit``, so a sample depends only on the ids and a salt and is the
 same under any partitioning.  Exact-k draws and dense numbering avoid a
-global sort through one task: rows are cut into hash or quantile buckets
-whose counts (a small table) decide which buckets are kept whole and where
-each bucket's numbering starts.
+global sort through one task: exact-k draws find their cut from two small
+hash histograms and keep rows with one filter; dense numbering cuts rows into
+quantile buckets whose counts (a small table) say where each bucket's
+numbering starts.
 """
 
 from __future__ import annotations
@@ -26,13 +27,44 @@ def class_counts(df: DataFrame, key: str = "txn_id", label: str = "label") -> Da
     return df.groupBy(label).agg(F.count_distinct(key).cast("bigint").alias("rows"))
 
 
+def _kth_in_prefix(hashed: DataFrame, prefix: int, need: int, key: str) -> tuple[int, object]:
+    """(hash, key) of the ``need``-th smallest row whose hash prefix is ``prefix``.
+
+    A second histogram counts that prefix's rows per full 32-bit hash (at
+    most 65,536 rows); its running total finds the hash holding the cut.
+    Only rows sharing that exact hash, a handful, are ordered by key, and
+    only when the cut falls inside them.  The key is None when every row with
+    that hash is kept.
+    """
+    per_hash = hashed.where(F.col("_prefix") == prefix).groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+    cut = (
+        per_hash.withColumn("_upto", F.sum("_c").over(Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("_upto") >= need).orderBy("_h").limit(1).collect()[0]
+    )
+    h = int(cut["_h"])
+    within = need - (int(cut["_upto"]) - int(cut["_c"]))
+    if within == int(cut["_c"]):
+        return h, None
+    last = hashed.where(F.col("_h") == h).select(key).orderBy(key).limit(within).agg(F.max(key)).first()[0]
+    return h, last
+
+
+def _up_to(h: int, last, key: str):
+    """Rows whose (hash, key) is at most (h, last); all rows of hash h when ``last`` is None."""
+    same = F.col("_h") == F.lit(h)
+    if last is not None:
+        same = same & (F.col(key) <= F.lit(last))
+    return (F.col("_h") < F.lit(h)) | same
+
+
 def smallest_by_hash(df: DataFrame, k: int, key: str = "txn_id", salt: str = SAMPLE_SALT) -> DataFrame:
     """The k rows with the smallest (hash(salt, key), key); all rows if fewer.
 
-    Rows carry a 32-bit hash.  Counting rows per 16-bit hash prefix gives a
+    ``key`` is unique, so (hash, key) orders the rows totally.  Rows carry a 32-bit hash.  Counting rows per 16-bit hash prefix gives a
     small histogram whose running total finds the prefix where the k-th row
-    falls; buckets below it are kept whole and only that boundary bucket is
-    ranked, so no task sorts more than about rows / 65,536 rows.
+    falls; a second histogram inside that prefix finds the exact hash, so the
+    sample is one filter ``(hash, key) <= (h, last)`` over the rows, with no
+    sort or window over them.
     """
     if k <= 0:
         return df.limit(0)
@@ -47,13 +79,9 @@ def smallest_by_hash(df: DataFrame, k: int, key: str = "txn_id", salt: str = SAM
     if not cut:
         return hashed.drop("_h", "_prefix")
     boundary = int(cut[0]["_prefix"])
-    before = int(cut[0]["_upto"]) - int(cut[0]["_c"])
-    need = k - before
-    whole = hashed.where(F.col("_prefix") < boundary)
-    edge = hashed.where(F.col("_prefix") == boundary)
-    ranked = edge.withColumn("_r", F.row_number().over(Window.partitionBy("_prefix").orderBy("_h", key)))
-    part = ranked.where(F.col("_r") <= need).drop("_r")
-    return whole.unionByName(part).drop("_h", "_prefix")
+    need = k - (int(cut[0]["_upto"]) - int(cut[0]["_c"]))
+    h, last = _kth_in_prefix(hashed, boundary, need, key)
+    return hashed.where(_up_to(h, last, key)).drop("_h", "_prefix")
 
 
 def undersample(valid: DataFrame, key: str = "txn_id", label: str = "label",
@@ -63,7 +91,8 @@ def undersample(valid: DataFrame, key: str = "txn_id", label: str = "label",
     ``valid`` has one row per id and labels 0 or 1.  Both classes end with
     min(p, q) rows.  One pass over the rows builds a (label, hash prefix)
     histogram; a small window over it gives both class sizes and the prefix
-    where the larger class is cut, so only that prefix's rows are ranked.
+    where the larger class is cut, and a second histogram inside that prefix
+    the exact cut, so the result is a single filter over the rows.
     """
     hashed = valid.withColumn("_h", stable_hash(salt, F.col(key))).withColumn(
         "_prefix", F.shiftright(F.col("_h"), 32 - PREFIX_BITS)
@@ -87,13 +116,9 @@ def undersample(valid: DataFrame, key: str = "txn_id", label: str = "label",
     edge_row = next(r for r in cut if r[label] == bigger)
     boundary = int(edge_row["_prefix"])
     need = int(edge_row["_k"]) - (int(edge_row["_upto"]) - int(edge_row["_c"]))
-    smaller = hashed.where(F.col(label) != bigger)
-    big = hashed.where(F.col(label) == bigger)
-    whole = big.where(F.col("_prefix") < boundary)
-    edge = big.where(F.col("_prefix") == boundary).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_prefix").orderBy("_h", key))
-    ).where(F.col("_r") <= need).drop("_r")
-    return smaller.unionByName(whole).unionByName(edge).drop("_h", "_prefix")
+    h, last = _kth_in_prefix(hashed.where(F.col(label) == bigger), boundary, need, key)
+    keep = (F.col(label) != F.lit(bigger)) | _up_to(h, last, key)
+    return hashed.where(keep).drop("_h", "_prefix")
 
 
 def sample_exact(valid: DataFrame, k: int | None = None, key: str = "txn_id", label: str = "label",

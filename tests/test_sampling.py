@@ -77,3 +77,40 @@ def test_undersample_cuts_the_larger_class_whichever_it_is(spark):
 def test_undersample_with_one_class_is_empty(spark):
     df = _labelled(spark, positives=0, negatives=5)
     assert sampling.undersample(df).count() == 0
+
+
+# Ids 27030 and 93837 share the first 8 hex digits of md5("sample:9:<id>"),
+# so a cut can fall between two rows with the same 32-bit hash.
+HASH_TWINS = (27030, 93837)
+
+
+def _brute_force_smallest(df, k):
+    rows = (df.withColumn("h", stable_hash("sample:9", F.col("txn_id")))
+            .orderBy("h", "txn_id").limit(k).collect())
+    return {r.txn_id for r in rows}
+
+
+def test_smallest_by_hash_cuts_between_rows_sharing_a_hash(spark):
+    ids = list(range(1, 400)) + list(HASH_TWINS)
+    df = spark.createDataFrame([(i,) for i in ids], "txn_id long").repartition(3)
+    twin_hash = df.where(F.col("txn_id") == HASH_TWINS[0]).select(stable_hash("sample:9", F.col("txn_id"))).first()[0]
+    below = df.where(stable_hash("sample:9", F.col("txn_id")) < twin_hash).count()
+    for k in [below, below + 1, below + 2, below + 3]:
+        got = {r.txn_id for r in sampling.smallest_by_hash(df, k).collect()}
+        assert got == _brute_force_smallest(df, k) and len(got) == min(k, len(ids))
+    got = {r.txn_id for r in sampling.smallest_by_hash(df, below + 1).collect()}
+    assert HASH_TWINS[0] in got and HASH_TWINS[1] not in got
+
+
+def test_undersample_cuts_between_rows_sharing_a_hash(spark):
+    negatives = list(range(1000, 1400)) + list(HASH_TWINS)
+    rows = [(i, 0) for i in negatives]
+    df = spark.createDataFrame(rows, "txn_id long, label int")
+    twin_hash = df.where(F.col("txn_id") == HASH_TWINS[0]).select(stable_hash("sample:9", F.col("txn_id"))).first()[0]
+    below = df.where(stable_hash("sample:9", F.col("txn_id")) < twin_hash).count()
+    positives = spark.createDataFrame([(i, 1) for i in range(1, below + 2)], "txn_id long, label int")
+    out = sampling.undersample(df.unionByName(positives).repartition(4)).collect()
+    kept = {r.txn_id for r in out if r.label == 0}
+    assert kept == _brute_force_smallest(df, below + 1)
+    assert HASH_TWINS[0] in kept and HASH_TWINS[1] not in kept
+    assert sum(1 for r in out if r.label == 1) == below + 1
