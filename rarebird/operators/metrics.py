@@ -6,6 +6,8 @@ models are evaluated together with one partial + final aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,3 +161,123 @@ def roc_curve(df: DataFrame, by=("model",), label: str = "label", score: str = "
         F.when(F.col("_P") > 0, (F.col("_P") - F.col("before_pos")).cast("double") / F.col("_P").cast("double")).alias("tpr"),
         F.when(F.col("_N") > 0, (F.col("_N") - F.col("before_neg")).cast("double") / F.col("_N").cast("double")).alias("fpr"),
     )
+
+
+def threshold_confusion(df: DataFrame, thresholds, by=("model",), label: str = "label",
+                        score: str = "score", rounded: bool = True) -> DataFrame:
+    """Confusion counts and the ten rates per group at each threshold t (fraud when score >= t).
+
+    One pass over the rows: each row's bin is the number of thresholds at or
+    below its score, and rows reduce to (group, label, bin) counts, at most
+    groups x 2 x (thresholds + 1) rows.  Counts at the j-th threshold are
+    sums over that small table's bins >= j, so the rows are never multiplied
+    by the number of thresholds.  Rows without a score or a 0/1 label are
+    left out.
+    """
+    by = list(by)
+    ts = sorted({float(t) for t in thresholds})
+    if not ts:
+        raise ValueError("at least one threshold is needed")
+    s = F.col(score)
+    bin_of = reduce(lambda acc, t: acc + (s >= F.lit(t)).cast("int"), ts[1:], (s >= F.lit(ts[0])).cast("int"))
+    hist = (
+        df.where(s.isNotNull() & F.col(label).isin(0, 1))
+        .groupBy(*by, F.col(label).alias("_label"), bin_of.alias("_bin"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("_c"))
+    )
+    per_threshold = hist.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(ts)))).alias("_j"))
+    above = F.col("_bin") >= F.col("_j")
+
+    def cell(positive: bool, flagged):
+        return F.sum(F.when((F.col("_label") == int(positive)) & flagged, F.col("_c")).otherwise(0)).cast("bigint")
+
+    counts = per_threshold.groupBy(*by, "_j").agg(
+        cell(True, above).alias("tp"), cell(False, above).alias("fp"),
+        cell(True, ~above).alias("fn"), cell(False, ~above).alias("tn"),
+    )
+    values = F.array(*[F.lit(t) for t in ts])
+    cells = counts.select(
+        *by,
+        F.element_at(values, F.col("_j")).alias("threshold"),
+        (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n"),
+        "tp", "fp", "fn", "tn",
+    )
+    return cells.select(*cells.columns, *rate_columns(rounded=rounded, n="n"))
+
+
+def calibration_bins(df: DataFrame, bins: int = 10, by=("model",), label: str = "label",
+                     score: str = "score") -> DataFrame:
+    """Per group and equal-width score bin: rows, frauds, observed fraud share and mean score.
+
+    Bin k (0-based) holds scores in [k / bins, (k + 1) / bins), with a score
+    of 1 in the last bin; scores outside [0, 1] are clamped to the end bins.
+    A well-calibrated model's fraud share is close to its mean score in every
+    bin.  One aggregation with map-side combining; rows without a score or a
+    0/1 label are left out.
+    """
+    by = list(by)
+    s = F.col(score)
+    k = F.least(F.greatest(F.floor(s * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (
+        df.where(s.isNotNull() & F.col(label).isin(0, 1))
+        .groupBy(*by, k.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.sum(F.col(label)).cast("bigint").alias("frauds"),
+            F.avg(s).alias("mean_score"),
+        )
+        .select(
+            *by, "bin",
+            (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+            ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"),
+            "rows", "frauds",
+            (F.col("frauds") / F.col("rows")).alias("fraud_share"),
+            "mean_score",
+        )
+    )
+
+
+def amount_outcomes(predictions: DataFrame, amounts: DataFrame, by=("model",), key: str = "txn_id",
+                    label: str = "label", prediction: str = "prediction", amount: str = "amount") -> DataFrame:
+    """Per group: frauds caught and missed, by count and by amount, and false alarms.
+
+    ``amounts`` holds one row per key.  Predictions are joined to it on the
+    key (a shuffle join; only the key and amount columns of the amounts table
+    travel) and reduced in one aggregation with map-side combining.  Amounts
+    are summed as whole cents, so totals are exact in any summation order; a
+    row without a known amount adds nothing to the amount totals.  Rows
+    without a 0/1 label are left out.
+    """
+    by = list(by)
+    joined = predictions.where(F.col(label).isin(0, 1)).join(amounts.select(key, amount), on=key, how="left")
+    fraud = F.col(label) == 1
+    flagged = F.col(prediction) == 1
+    cents = F.round(F.col(amount) * F.lit(100)).cast("bigint")
+
+    def count_of(cond):
+        return F.count_if(cond).cast("bigint")
+
+    def cents_of(cond):
+        return F.coalesce(F.sum(F.when(cond, cents)), F.lit(0)).cast("bigint")
+
+    agg = joined.groupBy(*by).agg(
+        count_of(fraud).alias("frauds"),
+        count_of(fraud & flagged).alias("caught"),
+        count_of(fraud & ~flagged).alias("missed"),
+        count_of(~fraud & flagged).alias("false_alarms"),
+        cents_of(fraud).alias("_fraud_c"),
+        cents_of(fraud & flagged).alias("_caught_c"),
+        cents_of(fraud & ~flagged).alias("_missed_c"),
+        cents_of(~fraud & flagged).alias("_false_alarm_c"),
+    )
+
+    def money(c, name):
+        return (F.col(c).cast("double") / F.lit(100.0)).alias(name)
+
+    return agg.select(
+        *by, "frauds", "caught", "missed", "false_alarms",
+        money("_fraud_c", "fraud_amount"), money("_caught_c", "caught_amount"),
+        money("_missed_c", "missed_amount"), money("_false_alarm_c", "false_alarm_amount"),
+        F.when(F.col("_fraud_c") > 0, F.col("_caught_c").cast("double") / F.col("_fraud_c").cast("double"))
+        .alias("caught_amount_share"),
+    )

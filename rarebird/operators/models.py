@@ -88,6 +88,19 @@ def score(model, df: DataFrame, family: str, key: str = "txn_id", label: str = "
     )
 
 
+def feature_weights(model, family: str) -> list[float]:
+    """Each feature's share of what a fitted model relies on; shares sum to 1 (all 0 when none is used).
+
+    Tree families give Spark's impurity-based importances; linear families
+    their absolute coefficients, normalised.  After min-max or z-score
+    scaling the components share a scale, so coefficient sizes compare.
+    """
+    raw = model.featureImportances.toArray() if family in ("DT", "RF", "GBT") else model.coefficients.toArray()
+    weights = [abs(float(x)) for x in raw]
+    total = sum(weights)
+    return [w / total if total > 0 else 0.0 for w in weights]
+
+
 def margin(model, df: DataFrame, family: str, key: str = "txn_id", label: str = "label") -> DataFrame:
     """The ranking score used for ROC areas: probability of fraud, or the raw margin for LSVC."""
     out = model.transform(df)

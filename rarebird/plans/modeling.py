@@ -8,9 +8,10 @@ the small assembled training and test sets while fitting.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarebird.functions.rates import rate_columns
@@ -22,7 +23,7 @@ from rarebird.operators.preparation import VARIANTS
 from rarebird.operators.splitting import SPLIT_SEED, fold_of, is_train
 from rarebird.plans.transactions import prepare_transactions
 from rarebird.session import work_dir
-from rarebird.sources.tables import experiment_runs, trial_log
+from rarebird.sources.tables import COMPONENTS, experiment_runs, trial_log
 
 
 def prepared_variant(spark: SparkSession, base_dir: str, code: int = 1, out_dir: str | None = None) -> DataFrame:
@@ -172,6 +173,31 @@ def default_run(spark: SparkSession, base_dir: str) -> int:
     return int(row["run_id"])
 
 
+def feature_importance(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+    """Weight and rank of each of the 28 components in every family's winner of a run.
+
+    The winners are refitted, concurrently, on the first split's training
+    rows of the balanced, min-max variant, as for ``refit_best``; only the
+    28 weights of each fitted model reach the driver.  Rank 1 is the
+    component the model relies on most (ties by component order).
+    """
+    run_id = run_id if run_id is not None else default_run(spark, base_dir)
+    winners = _winners(spark, base_dir, run_id)
+    train, _ = assembled_split(prepared_variant(spark, base_dir, 1))
+
+    def weights(w):
+        model = models.fit(w["family"], train, dict(w["params"]))
+        return [(w["family"], int(w["version"]), i + 1, COMPONENTS[i], x)
+                for i, x in enumerate(models.feature_weights(model, w["family"]))]
+
+    with cached(train):
+        with ThreadPoolExecutor(max_workers=max(1, len(winners))) as pool:
+            rows = [r for part in pool.map(weights, winners) for r in part]
+    df = spark.createDataFrame(rows, "model string, version int, position int, feature string, weight double")
+    order = Window.partitionBy("model").orderBy(F.col("weight").desc(), F.col("position"))
+    return df.select("model", "version", "feature", "weight", F.row_number().over(order).alias("rank"))
+
+
 def refit_best(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
     """Each family's winner of a run refitted on one shared split; all test predictions keyed by id."""
     run_id = run_id if run_id is not None else default_run(spark, base_dir)

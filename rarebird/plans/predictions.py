@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarebird.functions.rates import rate_sql
 from rarebird.operators import metrics
-from rarebird.sources.tables import model_predictions
+from rarebird.sources.tables import card_txn, model_predictions
 
 
 def _distinct_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,6 +76,41 @@ def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.roc_curve(_distinct_scored(spark, base_dir))
 
 
+def fraud_amount_caught(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model: frauds caught and missed and false alarms, by count and by transaction amount.
+
+    Counting errors treats a missed 5,000 fraud like a missed 5 one; this
+    weighs each outcome by what it costs.  Amounts come from the raw
+    transactions, one per id (copies of a record count once).
+    """
+    amounts = card_txn(spark, base_dir).groupBy("txn_id").agg(F.max("amount").alias("amount"))
+    return metrics.amount_outcomes(_distinct_predictions(spark, base_dir), amounts)
+
+
+# Score thresholds of the default sweep: 0.1, 0.2, ..., 0.9.
+SWEEP_THRESHOLDS = [k / 10 for k in range(1, 10)]
+CALIBRATION_BINS = 10
+
+
+def threshold_sweep(spark: SparkSession, base_dir: str, thresholds=None) -> DataFrame:
+    """Confusion counts and rates of each scoring model at a list of score thresholds.
+
+    Shows what each model would catch and wrongly flag at operating points
+    other than the 0.5 its hard predictions use; at 0.5 the counts equal the
+    hard-prediction confusion matrix over the scored rows.
+    """
+    return metrics.threshold_confusion(_distinct_scored(spark, base_dir),
+                                       SWEEP_THRESHOLDS if thresholds is None else thresholds)
+
+
+def calibration_by_bin(spark: SparkSession, base_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Observed fraud share against mean score in equal-width score bins, per scoring model.
+
+    Tells whether a model's scores can be read as fraud probabilities.
+    """
+    return metrics.calibration_bins(_distinct_scored(spark, base_dir), bins)
+
+
 _COUNTS_CTE = """
 WITH d AS (SELECT DISTINCT model, txn_id, label, prediction FROM model_predictions),
 c AS (
@@ -166,3 +201,59 @@ SELECT model, score AS threshold,
        CASE WHEN tn_all > 0 THEN CAST(tn_all - bneg AS DOUBLE) / CAST(tn_all AS DOUBLE) END AS fpr
 FROM r
 """
+
+_SCORED_CTE = """
+WITH d AS (SELECT DISTINCT model, txn_id, label, prediction, score, scored_at FROM model_predictions
+           WHERE score IS NOT NULL AND label IN (0, 1))"""
+
+THRESHOLD_SWEEP_SQL = _SCORED_CTE + """,
+t AS (SELECT CAST(threshold AS DOUBLE) AS threshold FROM (VALUES {values}) v(threshold)),
+c AS (
+  SELECT d.model, t.threshold,
+         CAST(SUM(CASE WHEN label = 1 AND score >= t.threshold THEN 1 ELSE 0 END) AS BIGINT) AS tp,
+         CAST(SUM(CASE WHEN label = 0 AND score >= t.threshold THEN 1 ELSE 0 END) AS BIGINT) AS fp,
+         CAST(SUM(CASE WHEN label = 1 AND score < t.threshold THEN 1 ELSE 0 END) AS BIGINT) AS fn,
+         CAST(SUM(CASE WHEN label = 0 AND score < t.threshold THEN 1 ELSE 0 END) AS BIGINT) AS tn,
+         CAST(COUNT(*) AS BIGINT) AS n
+  FROM d CROSS JOIN t GROUP BY d.model, t.threshold
+)
+SELECT model, threshold, n, tp, fp, fn, tn, {rates} FROM c
+""".format(values=", ".join(f"({t!r})" for t in SWEEP_THRESHOLDS), rates=rate_sql(rounded=True, n="n"))
+
+CALIBRATION_BY_BIN_SQL = _SCORED_CTE + f""",
+b AS (SELECT model, label, score,
+             CAST(LEAST(GREATEST(FLOOR(score * {CALIBRATION_BINS}), 0), {CALIBRATION_BINS - 1}) AS INTEGER) AS bin
+      FROM d)
+SELECT model, bin,
+       CAST(bin AS DOUBLE) / CAST({CALIBRATION_BINS} AS DOUBLE) AS bin_low,
+       CAST(bin + 1 AS DOUBLE) / CAST({CALIBRATION_BINS} AS DOUBLE) AS bin_high,
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(SUM(label) AS BIGINT) AS frauds,
+       CAST(SUM(label) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS fraud_share,
+       AVG(score) AS mean_score
+FROM b GROUP BY model, bin
+"""
+
+FRAUD_AMOUNT_CAUGHT_SQL = """
+WITH p AS (SELECT DISTINCT model, txn_id, label, prediction FROM model_predictions WHERE label IN (0, 1)),
+a AS (SELECT txn_id, MAX(amount) AS amount FROM card_txn GROUP BY txn_id),
+j AS (SELECT p.model, p.label, p.prediction, CAST(ROUND(a.amount * 100) AS BIGINT) AS cents
+      FROM p LEFT JOIN a ON p.txn_id = a.txn_id),
+c AS (
+  SELECT model,
+         CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS frauds,
+         CAST(COUNT(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS caught,
+         CAST(COUNT(*) FILTER (WHERE label = 1 AND prediction <> 1) AS BIGINT) AS missed,
+         CAST(COUNT(*) FILTER (WHERE label = 0 AND prediction = 1) AS BIGINT) AS false_alarms,
+         CAST(COALESCE(SUM(cents) FILTER (WHERE label = 1), 0) AS BIGINT) AS fc,
+         CAST(COALESCE(SUM(cents) FILTER (WHERE label = 1 AND prediction = 1), 0) AS BIGINT) AS cc,
+         CAST(COALESCE(SUM(cents) FILTER (WHERE label = 1 AND prediction <> 1), 0) AS BIGINT) AS mc,
+         CAST(COALESCE(SUM(cents) FILTER (WHERE label = 0 AND prediction = 1), 0) AS BIGINT) AS ac
+  FROM j GROUP BY model
+)
+SELECT model, frauds, caught, missed, false_alarms,
+       CAST(fc AS DOUBLE) / 100.0 AS fraud_amount, CAST(cc AS DOUBLE) / 100.0 AS caught_amount,
+       CAST(mc AS DOUBLE) / 100.0 AS missed_amount, CAST(ac AS DOUBLE) / 100.0 AS false_alarm_amount,
+       CASE WHEN fc > 0 THEN CAST(cc AS DOUBLE) / CAST(fc AS DOUBLE) END AS caught_amount_share
+FROM c
+"""

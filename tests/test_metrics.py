@@ -100,3 +100,46 @@ def test_roc_curve_matches_brute_force(spark):
 def test_score_auc_null_when_one_label_missing(spark):
     df = spark.createDataFrame([("M", 0.1, 1), ("M", 0.5, 1)], "model string, score double, label int")
     assert metrics.score_auc(df).first().score_auc is None
+
+
+def test_threshold_sweep_equals_brute_force_with_repeated_and_missing_thresholds(spark):
+    rows = []
+    for i in range(300):
+        s = ((i * 7919) % 1000) / 1000.0
+        rows.append(("A" if i % 3 else "B", i, 1 if (i * 31) % 7 < 3 else 0, s))
+    rows += [("A", 1000, 1, None), ("A", 1001, None, 0.7), ("B", 1002, 0, 0.5), ("B", 1003, 1, 1.0)]
+    df = spark.createDataFrame(rows, "model string, txn_id long, label int, score double")
+    ts = [0.5, 0.1, 0.9, 0.5]
+    got = {(r.model, r.threshold): (r.tp, r.fp, r.fn, r.tn) for r in metrics.threshold_confusion(df, ts).collect()}
+    scored = [r for r in rows if r[3] is not None and r[2] in (0, 1)]
+    want = {}
+    for m in ("A", "B"):
+        for t in (0.1, 0.5, 0.9):
+            mine = [r for r in scored if r[0] == m]
+            want[(m, t)] = (sum(1 for r in mine if r[2] == 1 and r[3] >= t), sum(1 for r in mine if r[2] == 0 and r[3] >= t),
+                            sum(1 for r in mine if r[2] == 1 and r[3] < t), sum(1 for r in mine if r[2] == 0 and r[3] < t))
+    assert got == want
+
+
+def test_calibration_bins_edges_and_shares(spark):
+    rows = [("A", 1, 1, 1.0), ("A", 2, 0, 0.95), ("A", 3, 1, 0.0), ("A", 4, 0, 0.05), ("A", 5, 1, 0.1),
+            ("A", 6, 0, None), ("A", 7, None, 0.3)]
+    df = spark.createDataFrame(rows, "model string, txn_id long, label int, score double")
+    got = {r.bin: (r.rows, r.frauds, r.fraud_share) for r in metrics.calibration_bins(df, 10).collect()}
+    assert got == {9: (2, 1, 0.5), 0: (2, 1, 0.5), 1: (1, 1, 1.0)}
+
+
+def test_amount_outcomes_counts_and_exact_cents(spark):
+    preds = spark.createDataFrame(
+        [("A", 1, 1, 1), ("A", 2, 1, 0), ("A", 3, 0, 1), ("A", 4, 0, 0), ("A", 5, 1, 1), ("A", 6, None, 1),
+         ("B", 1, 1, 0)],
+        "model string, txn_id long, label int, prediction int")
+    # Amounts made up for the test: 0.1 + 0.2 style values must total exactly; id 5 has no amount row.
+    amounts = spark.createDataFrame([(1, 0.1), (2, 0.2), (3, 10000.01), (4, 7.0), (6, 3.0)], "txn_id long, amount double")
+    got = {r.model: r.asDict() for r in metrics.amount_outcomes(preds, amounts).collect()}
+    a = got["A"]
+    assert (a["frauds"], a["caught"], a["missed"], a["false_alarms"]) == (3, 2, 1, 1)
+    assert (a["fraud_amount"], a["caught_amount"], a["missed_amount"], a["false_alarm_amount"]) == (0.3, 0.1, 0.2, 10000.01)
+    assert a["caught_amount_share"] == 10 / 30
+    b = got["B"]
+    assert (b["frauds"], b["caught"], b["missed"], b["caught_amount"], b["caught_amount_share"]) == (1, 0, 1, 0.0, 0.0)

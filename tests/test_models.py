@@ -76,3 +76,37 @@ def test_cross_validation_scores_every_configuration(spark):
     rows = table.collect()
     assert len(rows) == 2 and all(r.cv_auc_mean > 0.6 and r.cv_auc_stdev is not None for r in rows)
     assert params in [p for _, p in small] and model is not None
+
+
+def test_failed_fits_are_recorded_and_batches_cover_every_trial(spark):
+    data = assemble_features(_planted(spark, n=120)).withColumn("is_train", is_train())
+    train, test = data.where("is_train"), data.where("not is_train")
+    good = {"impurity": "gini", "maxDepth": 3, "maxBins": 32}
+    bad = {"impurity": "gini", "maxDepth": -1, "maxBins": 32}
+    tasks = [("DT", 1, good, 1, train, test), ("DT", 2, bad, 1, train, test), ("DT", 3, good, 2, train, test)]
+    batches = []
+    rows = grid.run_trials(spark, tasks, parallelism=2, runner=grid.attempt_trial,
+                           on_batch=lambda b: batches.append(list(b)), batch_size=2)
+    assert sorted(len(b) for b in batches) == [1, 2]
+    assert sorted(r for b in batches for r in b) == sorted(rows)
+    by_version = {r[1]: r for r in rows}
+    failed = by_version[2]
+    assert failed[4:10] == (None,) * 6 and failed[10]
+    for v in (1, 3):
+        ok = by_version[v]
+        assert ok[10] is None and ok[4] == ok[5] + ok[6] + ok[7] + ok[8]
+    logged = spark.createDataFrame(rows, grid.ATTEMPT_SCHEMA)
+    assert logged.where("error is not null").count() == 1
+
+
+def test_feature_weights_sum_to_one_and_find_the_planted_signal(spark):
+    data = assemble_features(_planted(spark)).withColumn("is_train", is_train())
+    train = data.where("is_train")
+    for family in grid.FAMILIES:
+        params = dict(grid.parameter_grid(family))[1]
+        if family == "LR":
+            params = {"maxIter": 100, "regParam": 0.1, "elasticNetParam": 0.6, "aggregationDepth": 2}
+        w = models.feature_weights(models.fit(family, train, params), family)
+        assert len(w) == 28 and abs(sum(w) - 1.0) < 1e-9 and min(w) >= 0.0, family
+        top = max(range(28), key=lambda i: w[i])
+        assert top in (0, 1, 2), family
