@@ -3,6 +3,9 @@
 A row's side depends only on its id and a salt: it is training in repeat r
 when ``hash('split:<seed>:<r>', id) % 10000 < 7000``.  Repeats use different
 salts, so they are independent; folds use ``hash('fold:<seed>', id) % 5``.
+With ``vary=False`` every repeat reuses repeat 1's salt, which reproduces
+the original experiment, whose repeats all drew the same split (the spread
+over repeats then only shows the models' own randomness).
 """
 
 from __future__ import annotations
@@ -19,8 +22,7 @@ SPLIT_SEED = 1234
 def is_train(key: str = "txn_id", repeat: int = 1, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION):
     """Column: True when the row is on the training side of repeat ``repeat``."""
     cut = int(round(fraction * HASH_RANGE))
-    rep = repeat if isinstance(repeat, int) else repeat
-    return (stable_hash(split_salt(seed, rep), F.col(key)) % HASH_RANGE) < F.lit(cut)
+    return (stable_hash(split_salt(seed, repeat), F.col(key)) % HASH_RANGE) < F.lit(cut)
 
 
 def train_test_split(df: DataFrame, key: str = "txn_id", repeat: int = 1, seed: int = SPLIT_SEED,
@@ -30,13 +32,17 @@ def train_test_split(df: DataFrame, key: str = "txn_id", repeat: int = 1, seed:
 
 
 def repeated_splits(df: DataFrame, repeats: int = 5, key: str = "txn_id", seed: int = SPLIT_SEED,
-                    fraction: float = TRAIN_FRACTION, keep=("label",)) -> DataFrame:
-    """One row per (id, repeat) in 1..repeats with its side; a narrow explode, no shuffle."""
+                    fraction: float = TRAIN_FRACTION, keep=("label",), vary: bool = True) -> DataFrame:
+    """One row per (id, repeat) in 1..repeats with its side; a narrow explode, no shuffle.
+
+    ``vary=False`` gives every repeat the first repeat's split.
+    """
     cut = int(round(fraction * HASH_RANGE))
     exploded = df.select(key, *keep, F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat"))
+    salt_repeat = F.col("repeat") if vary else F.lit(1)
     return exploded.select(
         key, F.col("repeat").cast("int").alias("repeat"), *keep,
-        ((stable_hash(split_salt(seed, F.col("repeat")), F.col(key)) % HASH_RANGE) < F.lit(cut)).alias("is_train"),
+        ((stable_hash(split_salt(seed, salt_repeat), F.col(key)) % HASH_RANGE) < F.lit(cut)).alias("is_train"),
     )
 
 

@@ -116,16 +116,18 @@ def flagship_tree_eval(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.evaluate(scored, by=("_all",), rounded=False).drop("_all")
 
 
-def assembled_repeats(prepared: DataFrame, repeats, seed: int = SPLIT_SEED) -> tuple[DataFrame, dict]:
+def assembled_repeats(prepared: DataFrame, repeats, seed: int = SPLIT_SEED,
+                      vary_splits: bool = True) -> tuple[DataFrame, dict]:
     """Assembled rows with one side flag per repeat, and each repeat's (train, test) filters of it.
 
     Caching the returned base once serves every repeat: the splits are
     filters over it, so memory holds the data once, not once per repeat.
+    ``vary_splits=False`` gives every repeat the first repeat's split.
     """
     repeats = list(repeats)
     base = assemble_features(prepared).select(
         "txn_id", "features", "label",
-        *[is_train("txn_id", r, seed).alias(f"_train_{r}") for r in repeats],
+        *[is_train("txn_id", r if vary_splits else 1, seed).alias(f"_train_{r}") for r in repeats],
     )
     keep = ["txn_id", "features", "label"]
     splits = {r: (base.where(F.col(f"_train_{r}")).select(*keep), base.where(~F.col(f"_train_{r}")).select(*keep))
@@ -134,16 +136,21 @@ def assembled_repeats(prepared: DataFrame, repeats, seed: int = SPLIT_SEED) -> t
 
 
 def _sweep(spark: SparkSession, prepared: DataFrame, families, repeats: int, seed: int = SPLIT_SEED,
-           grids_by_family: dict | None = None) -> DataFrame:
-    base, splits = assembled_repeats(prepared, range(1, repeats + 1), seed)
+           grids_by_family: dict | None = None, vary_splits: bool = True) -> DataFrame:
+    base, splits = assembled_repeats(prepared, range(1, repeats + 1), seed, vary_splits)
     with cached(base):
         return grids.grid_search(spark, splits, families, grids_by_family)
 
 
-def grid_search(spark: SparkSession, base_dir: str, families=tuple(grids.FAMILIES), repeats: int = 5) -> DataFrame:
-    """Every configuration of ``families`` on every repeated split: counts, rounded rates and time."""
+def grid_search(spark: SparkSession, base_dir: str, families=tuple(grids.FAMILIES), repeats: int = 5,
+                vary_splits: bool = True) -> DataFrame:
+    """Every configuration of ``families`` on every repeated split: counts, rounded rates and time.
+
+    ``vary_splits=False`` fits every repeat on the first split, as the
+    original experiment did.
+    """
     prepared = prepared_variant(spark, base_dir, 1)
-    trials_df = _sweep(spark, prepared, list(families), repeats)
+    trials_df = _sweep(spark, prepared, list(families), repeats, vary_splits=vary_splits)
     return trials_df.select("family", "version", "repeat", "params", "n", "tp", "fp", "fn", "tn",
                             *rate_columns(rounded=True), "exec_time")
 

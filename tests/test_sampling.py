@@ -114,3 +114,17 @@ def test_undersample_cuts_between_rows_sharing_a_hash(spark):
     assert kept == _brute_force_smallest(df, below + 1)
     assert HASH_TWINS[0] in kept and HASH_TWINS[1] not in kept
     assert sum(1 for r in out if r.label == 1) == below + 1
+
+
+def test_fixed_splits_repeat_the_first_split(spark):
+    df = spark.range(2000).withColumnRenamed("id", "txn_id").withColumn("label", F.lit(0))
+    fixed = splitting.repeated_splits(df, 3, vary=False).collect()
+    sides = {}
+    for r in fixed:
+        sides.setdefault(r.txn_id, set()).add(r.is_train)
+    assert all(len(s) == 1 for s in sides.values()) and len(sides) == 2000
+    first = {r.txn_id: r.is_train for r in splitting.train_test_split(df).collect()}
+    assert {k: next(iter(v)) for k, v in sides.items()} == first
+    varied = splitting.repeated_splits(df, 3).collect()
+    changed = {r.txn_id for r in varied if r.is_train != first[r.txn_id]}
+    assert len(changed) > 100
