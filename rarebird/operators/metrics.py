@@ -72,7 +72,7 @@ def reference_named(counts: DataFrame, keys) -> DataFrame:
     )
 
 
-def _score_histogram(df: DataFrame, by, label: str, score: str) -> DataFrame:
+def score_histogram(df: DataFrame, by, label: str = "label", score: str = "score") -> DataFrame:
     """Positive and negative counts per (group, distinct score); null scores dropped."""
     return (
         df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
@@ -88,12 +88,24 @@ def score_auc(df: DataFrame, by=("model",), label: str = "label", score: str = "
               num_buckets: int | None = None) -> DataFrame:
     """Exact ROC area of scores per group: P(score of a positive > a negative), ties half.
 
-    Rows are first reduced to one row per distinct score.  Each positive
-    needs the count of negatives with a lower score: running sums over
-    quantile buckets of the score give it without a single-task sort.
+    Rows are first reduced to one row per distinct score (``score_histogram``);
+    ``auc_from_histogram`` does the rest.
+    """
+    by = list(by)
+    return auc_from_histogram(score_histogram(df, by, label, score), by, score, num_buckets)
+
+
+def auc_from_histogram(hist: DataFrame, by=("model",), score: str = "score",
+                       num_buckets: int | None = None) -> DataFrame:
+    """Exact ROC area per group from (group, score, pos, neg) rows, one per distinct score.
+
+    Each positive needs the count of negatives with a lower score: running
+    sums over quantile buckets of the score give it without a single-task
+    sort.  The histogram is read several times (count, quantiles, totals,
+    sums), so a caller whose histogram is costly to recompute checkpoints it
+    first.
     """
     by = list(by)
-    hist = _score_histogram(df, by, label, score)
     bucketed = quantile_buckets(hist, score, num_buckets)
     ranked = running_sums(bucketed, by, [score], ["neg"])
     return (
@@ -149,7 +161,7 @@ def roc_curve(df: DataFrame, by=("model",), label: str = "label", score: str = "
               num_buckets: int | None = None) -> DataFrame:
     """One ROC point per group and distinct score t: shares of positives and negatives scoring >= t."""
     by = list(by)
-    hist = _score_histogram(df, by, label, score)
+    hist = score_histogram(df, by, label, score)
     bucketed = quantile_buckets(hist, score, num_buckets)
     ranked = running_sums(bucketed, by, [score], ["pos", "neg"])
     # Totals per group come from a small aggregate joined back, not a group-wide window.
