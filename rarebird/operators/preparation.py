@@ -42,21 +42,30 @@ def prepare_valid(base: DataFrame, balance: bool = True, scaling: str = MINMAX)
 
     Callers preparing several variants persist ``base`` once and derive
     every variant from it, so the raw table is scanned and de-duplicated once.
+    """
+    kept, numbered = numbered_rows(base, balance)
+    return scale_numbered(kept, numbered, scaling)
+
+
+def numbered_rows(base: DataFrame, balance: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, kept rows with the dense id): the part of a variant that does not depend on scaling.
 
     The balanced rows feed several passes (bucket count, quantiles, cell
     counts, numbering, statistics), so they are checkpointed once to the
     shared checkpoint folder instead of re-running the sampling each time.
-    Numbering does not change the rows, so the statistics are fitted on the
-    kept rows directly.
     """
     if balance:
         checkpoint_root(base.sparkSession)
         kept = undersample(base).checkpoint()
     else:
         kept = base
+    return kept, add_row_index(kept, label_desc_order(), id_col="id")
+
+
+def scale_numbered(kept: DataFrame, numbered: DataFrame, scaling: str = MINMAX) -> DataFrame:
+    """Scale numbered rows with statistics of the kept rows (numbering does not change the rows)."""
     cols = scaled_columns(scaling)
     stats = fit_scaler(kept, cols, scaling)
-    numbered = add_row_index(kept, label_desc_order(), id_col="id")
     return apply_scaler(numbered, stats, cols, scaling).select(*PREPARED_COLUMNS)
 
 
