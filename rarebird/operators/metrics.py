@@ -293,3 +293,30 @@ def amount_outcomes(predictions: DataFrame, amounts: DataFrame, by=("model",), k
         F.when(F.col("_fraud_c") > 0, F.col("_caught_c").cast("double") / F.col("_fraud_c").cast("double"))
         .alias("caught_amount_share"),
     )
+
+
+def error_counts(df: DataFrame, by, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per group: scored rows, frauds caught and missed, false alarms, recall and false-alarm rate.
+
+    One aggregation with map-side combining, so a group holding a large
+    share of the rows (a hot merchant) is reduced inside each task before
+    the shuffle.  Rows without a 0/1 label are left out; recall is null
+    for a group without frauds, the false-alarm rate for one without
+    genuine rows.
+    """
+    by = list(by)
+    fraud = F.col(label) == 1
+    flagged = F.col(prediction) == 1
+    counts = df.where(F.col(label).isin(0, 1)).groupBy(*by).agg(
+        F.count(F.lit(1)).cast("bigint").alias("scored"),
+        F.count_if(fraud).cast("bigint").alias("frauds"),
+        F.count_if(fraud & flagged).cast("bigint").alias("caught"),
+        F.count_if(fraud & ~flagged).cast("bigint").alias("missed"),
+        F.count_if(~fraud & flagged).cast("bigint").alias("false_alarms"),
+    )
+    genuine = F.col("scored") - F.col("frauds")
+    return counts.select(
+        *by, "scored", "frauds", "caught", "missed", "false_alarms",
+        F.when(F.col("frauds") > 0, F.col("caught") / F.col("frauds")).alias("recall"),
+        F.when(genuine > 0, F.col("false_alarms") / genuine).alias("false_alarm_rate"),
+    )

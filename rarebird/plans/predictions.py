@@ -87,6 +87,20 @@ def fraud_amount_caught(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.amount_outcomes(_distinct_predictions(spark, base_dir), amounts)
 
 
+def merchant_model_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per merchant and model: scored transactions, frauds caught and missed, false alarms.
+
+    Finds the merchants where a model misses fraud or raises false alarms.
+    Each prediction takes its transaction's merchant from the raw table (one
+    per id); a prediction whose transaction is absent lands under a null
+    merchant.  The join key is the transaction id, which no merchant skews;
+    the grouping by merchant combines per task before its shuffle.
+    """
+    merchants = card_txn(spark, base_dir).groupBy("txn_id").agg(F.max("merchant_id").alias("merchant_id"))
+    joined = _distinct_predictions(spark, base_dir).join(merchants, on="txn_id", how="left")
+    return metrics.error_counts(joined, ["merchant_id", "model"])
+
+
 # Score thresholds of the default sweep: 0.1, 0.2, ..., 0.9.
 SWEEP_THRESHOLDS = [k / 10 for k in range(1, 10)]
 CALIBRATION_BINS = 10
@@ -257,3 +271,23 @@ SELECT model, frauds, caught, missed, false_alarms,
        CASE WHEN fc > 0 THEN CAST(cc AS DOUBLE) / CAST(fc AS DOUBLE) END AS caught_amount_share
 FROM c
 """
+
+MERCHANT_MODEL_ERRORS_SQL = """
+WITH p AS (SELECT DISTINCT model, txn_id, label, prediction FROM model_predictions WHERE label IN (0, 1)),
+m AS (SELECT txn_id, MAX(merchant_id) AS merchant_id FROM card_txn GROUP BY txn_id),
+c AS (
+  SELECT m.merchant_id, p.model,
+         CAST(COUNT(*) AS BIGINT) AS scored,
+         CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS frauds,
+         CAST(COUNT(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS caught,
+         CAST(COUNT(*) FILTER (WHERE label = 1 AND prediction <> 1) AS BIGINT) AS missed,
+         CAST(COUNT(*) FILTER (WHERE label = 0 AND prediction = 1) AS BIGINT) AS false_alarms
+  FROM p LEFT JOIN m ON p.txn_id = m.txn_id
+  GROUP BY m.merchant_id, p.model
+)
+SELECT merchant_id, model, scored, frauds, caught, missed, false_alarms,
+       CASE WHEN frauds > 0 THEN CAST(caught AS DOUBLE) / CAST(frauds AS DOUBLE) END AS recall,
+       CASE WHEN scored - frauds > 0 THEN CAST(false_alarms AS DOUBLE) / CAST(scored - frauds AS DOUBLE) END
+         AS false_alarm_rate
+FROM c
+"""
