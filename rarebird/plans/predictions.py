@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarebird.functions.events import event_time
 from rarebird.functions.rates import rate_sql
 from rarebird.operators import metrics
 from rarebird.sources.tables import card_txn, model_predictions
@@ -101,6 +102,24 @@ def merchant_model_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.error_counts(joined, ["merchant_id", "model"])
 
 
+def daily_recall_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event day and model: scored transactions, fraud share, frauds caught and missed, recall.
+
+    Shows whether a model keeps catching fraud as the days go by.  Each
+    prediction takes its transaction's event day from the raw table (one
+    per id; a transaction without a time, or absent, lands under a null day).
+    """
+    days = card_txn(spark, base_dir).groupBy("txn_id").agg(
+        F.max(F.to_date(event_time("time"))).alias("event_date")
+    )
+    joined = _distinct_predictions(spark, base_dir).join(days, on="txn_id", how="left")
+    counts = metrics.error_counts(joined, ["event_date", "model"])
+    return counts.select(
+        "event_date", "model", "scored", "frauds", (F.col("frauds") / F.col("scored")).alias("fraud_share"),
+        "caught", "missed", "false_alarms", "recall", "false_alarm_rate",
+    )
+
+
 # Score thresholds of the default sweep: 0.1, 0.2, ..., 0.9.
 SWEEP_THRESHOLDS = [k / 10 for k in range(1, 10)]
 CALIBRATION_BINS = 10
@@ -291,3 +310,27 @@ SELECT merchant_id, model, scored, frauds, caught, missed, false_alarms,
          AS false_alarm_rate
 FROM c
 """
+
+DAILY_RECALL_DRIFT_SQL = """
+WITH p AS (SELECT DISTINCT model, txn_id, label, prediction FROM model_predictions WHERE label IN (0, 1)),
+d AS (SELECT txn_id,
+             MAX(CAST(TIMESTAMP '2026-03-01 00:00:00' + to_microseconds(CAST(time * 1000000.0 AS BIGINT)) AS DATE))
+               AS event_date
+      FROM card_txn GROUP BY txn_id),
+c AS (
+  SELECT d.event_date, p.model,
+         CAST(COUNT(*) AS BIGINT) AS scored,
+         CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS frauds,
+         CAST(COUNT(*) FILTER (WHERE label = 1 AND prediction = 1) AS BIGINT) AS caught,
+         CAST(COUNT(*) FILTER (WHERE label = 1 AND prediction <> 1) AS BIGINT) AS missed,
+         CAST(COUNT(*) FILTER (WHERE label = 0 AND prediction = 1) AS BIGINT) AS false_alarms
+  FROM p LEFT JOIN d ON p.txn_id = d.txn_id
+  GROUP BY d.event_date, p.model
+)
+SELECT event_date, model, scored, frauds, CAST(frauds AS DOUBLE) / CAST(scored AS DOUBLE) AS fraud_share,
+       caught, missed, false_alarms,
+       CASE WHEN frauds > 0 THEN CAST(caught AS DOUBLE) / CAST(frauds AS DOUBLE) END AS recall,
+       CASE WHEN scored - frauds > 0 THEN CAST(false_alarms AS DOUBLE) / CAST(scored - frauds AS DOUBLE) END
+         AS false_alarm_rate
+FROM c
+"""

@@ -143,3 +143,13 @@ def test_amount_outcomes_counts_and_exact_cents(spark):
     assert a["caught_amount_share"] == 10 / 30
     b = got["B"]
     assert (b["frauds"], b["caught"], b["missed"], b["caught_amount"], b["caught_amount_share"]) == (1, 0, 1, 0.0, 0.0)
+
+
+def test_error_counts_per_group_with_a_hot_group(spark):
+    rows = [("hot", 1, 1)] * 50 + [("hot", 0, 1)] * 5 + [("hot", 0, 0)] * 200 + [("small", 1, 0), ("small", None, 1)]
+    df = spark.createDataFrame(rows, "merchant string, label int, prediction int").repartition(6)
+    got = {r.merchant: r.asDict() for r in metrics.error_counts(df, ["merchant"]).collect()}
+    hot, small = got["hot"], got["small"]
+    assert (hot["scored"], hot["frauds"], hot["caught"], hot["missed"], hot["false_alarms"]) == (255, 50, 50, 0, 5)
+    assert hot["recall"] == 1.0 and hot["false_alarm_rate"] == 5 / 205
+    assert (small["scored"], small["frauds"], small["missed"], small["recall"], small["false_alarm_rate"]) == (1, 1, 1, 0.0, None)
