@@ -45,6 +45,11 @@ def quantile_buckets(df: DataFrame, order_col: str, num_buckets: int | None = No
     probs = [i / num_buckets for i in range(1, num_buckets)]
     qs = df.approxQuantile(order_col, probs, rel_error) if num_buckets > 1 else []
     splits = sorted(set(float(q) for q in qs if q is not None))
+    if not splits:
+        # No split point (one bucket wanted, or no rows): every value is bucket 0 and,
+        # as the bucketizer keeps them, null or NaN keys the bucket after it.
+        key = F.col(order_col).cast("double")
+        return df.withColumn(BUCKET, F.when(key.isNull() | F.isnan(key), F.lit(1)).otherwise(F.lit(0)).cast("int"))
     splits = [float("-inf"), *splits, float("inf")]
     casted = df.withColumn("_order_key", F.col(order_col).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_order_key", outputCol=BUCKET, handleInvalid="keep")

@@ -128,3 +128,15 @@ def test_fixed_splits_repeat_the_first_split(spark):
     varied = splitting.repeated_splits(df, 3).collect()
     changed = {r.txn_id for r in varied if r.is_train != first[r.txn_id]}
     assert len(changed) > 100
+
+
+def test_row_index_and_roc_on_empty_and_single_bucket_inputs(spark):
+    from rarebird.operators import metrics
+
+    empty = spark.createDataFrame([], "txn_id long, label int")
+    assert sampling.add_row_index(empty, sampling.label_desc_order()).count() == 0
+    one = spark.createDataFrame([(7, 1), (3, 0)], "txn_id long, label int")
+    got = {r.txn_id: r.id for r in sampling.add_row_index(one, sampling.label_desc_order(), num_buckets=1).collect()}
+    assert got == {7: 1, 3: 2}
+    scores = spark.createDataFrame([], "model string, label int, score double")
+    assert metrics.score_auc(scores).count() == 0 and metrics.roc_curve(scores).count() == 0
