@@ -26,6 +26,17 @@ def valid_condition(label: str = "label", components=COMPONENTS) -> Column:
     return reduce(lambda a, b: a & b, checks)
 
 
+def invalid_condition(label: str = "label", components=COMPONENTS) -> Column:
+    """True for records failing validation: the complement of ``valid_condition``, null labels included.
+
+    A disjunction of null checks and a label check, so the Parquet scan can
+    skip row groups whose statistics show no nulls and only valid labels.
+    """
+    checks = [F.col(label).isNull(), ~F.col(label).isin(0, 1), F.col("time").isNull(), F.col("amount").isNull()]
+    checks += [F.col(c).isNull() for c in components]
+    return reduce(lambda a, b: a | b, checks)
+
+
 def dedup_by_key(df: DataFrame, key: str | list[str] = "txn_id") -> DataFrame:
     """One row per key; rows sharing a key are re-delivered copies of one record."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -61,7 +72,9 @@ def quarantine(df: DataFrame, key: str = "txn_id", label: str = "label",
 
     reason is the first failing check in the order label, time, component,
     amount; null_columns lists the null columns among time, v1..v28, amount
-    and label in table order.
+    and label in table order.  Invalid rows are selected before the
+    de-duplication, so only they are shuffled (copies of a record are equal,
+    so they are all invalid or all valid).
     """
     comp_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in COMPONENTS])
     reason = (
@@ -74,8 +87,7 @@ def quarantine(df: DataFrame, key: str = "txn_id", label: str = "label",
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in CHECKED_COLUMNS]),
         lambda x: x.isNotNull(),
     )
-    return (
-        dedup_by_key(df, key)
-        .select(F.col(key), reason.alias("reason"), null_cols.alias("null_columns"), *[F.col(k) for k in keep])
-        .where(F.col("reason").isNotNull())
+    invalid = df.where(invalid_condition(label))
+    return dedup_by_key(invalid, key).select(
+        F.col(key), reason.alias("reason"), null_cols.alias("null_columns"), *[F.col(k) for k in keep]
     )

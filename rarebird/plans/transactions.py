@@ -152,11 +152,15 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def merchant_fraud_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled transactions, frauds, genuine ones and the fraud rate per merchant.
 
-    Copies of a txn_id count once and unlabelled records are left out.  The
+    Copies of a txn_id count once and unlabelled records are left out (the
+    label filter reaches the scan, before the de-duplication).  The
     aggregation combines per partition before the shuffle, so a merchant
     holding a large share of all rows costs no more than any other.
     """
-    labelled = _distinct_txn(spark, base_dir).where(F.col("label").isin(0, 1))
+    labelled = cleaning.dedup_by_key(
+        card_txn(spark, base_dir).where(F.col("label").isin(0, 1)).select("txn_id", "merchant_id", "label"),
+        "txn_id",
+    )
     counts = labelled.groupBy("merchant_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("bigint").alias("frauds"),
