@@ -51,3 +51,17 @@ def test_current_trials_merge_is_idempotent_and_order_free(spark, scratch):
     two = trial_store.merge_current_trials(spark, b, os.path.join(scratch, "merge2"))
     two = trial_store.merge_current_trials(spark, b, os.path.join(scratch, "merge2"))
     assert one.collect() == two.collect() and one.first().error == "x" and one.count() == 1
+
+
+def test_preparation_of_a_table_without_frauds(spark, sf001, scratch):
+    from rarebird.plans import transactions
+
+    base = os.path.join(scratch, "no_frauds")
+    card_txn(spark, sf001).where("label = 0 or label is null").write.mode("overwrite").parquet(
+        os.path.join(base, "card_txn.parquet"))
+    balanced = transactions.prepare_transactions(spark, base, balance=True, out_dir=os.path.join(scratch, "nf_b"))
+    assert balanced.count() == 0
+    full = transactions.prepare_transactions(spark, base, balance=False, out_dir=os.path.join(scratch, "nf_f"))
+    ids = sorted(r.id for r in full.select("id").collect())
+    assert ids == list(range(1, len(ids) + 1)) and len(ids) > 0
+    assert full.where("label <> 0").count() == 0
