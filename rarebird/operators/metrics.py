@@ -47,7 +47,7 @@ def rates_from_counts(counts: DataFrame, keys, rounded: bool = False) -> DataFra
 
 
 def reference_named(counts: DataFrame, keys) -> DataFrame:
-    """The six figures under the original report's names, all r4-rounded.
+    """The six figures under the legacy report's names, all r4-rounded.
 
     Those reports swapped FP and FN for single models, so their
     "sensitivity" is precision, "fallout" the false omission rate,

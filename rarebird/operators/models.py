@@ -1,8 +1,8 @@
 """The five classifier families, fitting and scoring.
 
 Families are Spark ML estimators looked up by code, so any subset (GBT
-included) can be swept or refitted by name.  Defaults follow the original
-experiment: trees with at least one row per node and no minimum gain; linear
+included) can be swept or refitted by name.  Defaults: trees with at least
+one row per node and no minimum gain; linear
 models with a fitted intercept, tolerance 1e-6 and **no** feature
 standardisation (Spark's default would standardise).
 """

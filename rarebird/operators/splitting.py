@@ -3,9 +3,9 @@
 A row's side depends only on its id and a salt: it is training in repeat r
 when ``hash('split:<seed>:<r>', id) % 10000 < 7000``.  Repeats use different
 salts, so they are independent; folds use ``hash('fold:<seed>', id) % 5``.
-With ``vary=False`` every repeat reuses repeat 1's salt, which reproduces
-the original experiment, whose repeats all drew the same split (the spread
-over repeats then only shows the models' own randomness).
+With ``vary=False`` every repeat reuses repeat 1's salt, so all repeats draw
+the same split and the spread over repeats only shows the models' own
+randomness.
 """
 
 from __future__ import annotations

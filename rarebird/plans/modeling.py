@@ -146,8 +146,8 @@ def grid_search(spark: SparkSession, base_dir: str, families=tuple(grids.FAMILIE
                 vary_splits: bool = True) -> DataFrame:
     """Every configuration of ``families`` on every repeated split: counts, rounded rates and time.
 
-    ``vary_splits=False`` fits every repeat on the first split, as the
-    original experiment did.
+    ``vary_splits=False`` fits every repeat on the first split (all repeats
+    share one seed).
     """
     prepared = prepared_variant(spark, base_dir, 1)
     trials_df = _sweep(spark, prepared, list(families), repeats, vary_splits=vary_splits)

@@ -57,7 +57,7 @@ def evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reference_named_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-model figures under the original report's column names and meanings."""
+    """Per-model figures under the legacy report's column names and meanings."""
     cm = metrics.confusion_matrix(_distinct_predictions(spark, base_dir))
     return metrics.reference_named(cm, ["model"])
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from rarebird.operators import metrics
 
-# Confusion matrices recovered from the original published result rows (262 test rows each):
-# (tp, fp, fn, tn) -> the six figures under the original report's names.
+# Confusion matrices with their legacy-report figures (262 test rows each):
+# (tp, fp, fn, tn) -> the six figures under the legacy report's names.
 PUBLISHED = [
     ((113, 8, 17, 124), (0.9339, 0.1206, 0.8794, 0.0661, 0.0954, 0.9043)),
     ((117, 8, 13, 124), (0.936, 0.0949, 0.9051, 0.064, 0.0802, 0.9197)),
