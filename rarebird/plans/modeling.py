@@ -23,7 +23,7 @@ from rarebird.operators.preparation import VARIANTS
 from rarebird.operators.splitting import SPLIT_SEED, fold_of, is_train
 from rarebird.plans.transactions import prepare_transactions
 from rarebird.session import work_dir
-from rarebird.sources.tables import COMPONENTS, experiment_runs, trial_log
+from rarebird.sources.tables import COMPONENTS, trial_log
 
 
 def prepared_variant(spark: SparkSession, base_dir: str, code: int = 1, out_dir: str | None = None) -> DataFrame:
