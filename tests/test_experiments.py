@@ -53,3 +53,6 @@ def test_experiment_logs_by_family_and_writes_reports(spark, data_dir, scratch):
     assert os.path.isdir(os.path.join(out, "trial_log", "family=DT"))
     for table in ("summary", "best", "family_statistics"):
         assert os.path.isdir(os.path.join(out, table)), table
+    runs = spark.read.parquet(os.path.join(out, "experiment_runs")).collect()
+    assert len(runs) == 1 and runs[0].ended_at is not None and runs[0].families == ["DT"] and runs[0].multiplier == 2
+
