@@ -24,12 +24,16 @@ MIN_BUCKETS = 16
 MAX_BUCKETS = 65536
 
 
-def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets so that each holds about ``rows_per_bucket`` rows (between 16 and 65,536)."""
-    n = df.count()
+def buckets_for_rows(n: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets so that each of ``n`` rows' buckets holds about ``rows_per_bucket`` (between 16 and 65,536)."""
     return max(MIN_BUCKETS, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
 
 
+def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """``buckets_for_rows`` of the row count of ``df`` (one counting pass)."""
+    return buckets_for_rows(df.count(), rows_per_bucket)
+
+
 def quantile_buckets(df: DataFrame, order_col: str, num_buckets: int | None = None,
                      rel_error: float | None = None) -> DataFrame:
     """Add an order-preserving bucket number from approximate quantiles of ``order_col``.

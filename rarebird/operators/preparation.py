@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rarebird.operators.cleaning import valid_transactions
 from rarebird.operators.sampling import add_row_index, label_desc_order, undersample
-from rarebird.operators.scaling import MINMAX, ZSCORE, apply_scaler, fit_scaler
+from rarebird.operators.ordered import buckets_for_rows
+from rarebird.operators.scaling import MINMAX, ZSCORE, apply_scaler, scaler_aggregates
 from rarebird.session import checkpoint_root
 from rarebird.sources.tables import COMPONENTS
 
@@ -43,29 +45,54 @@ def prepare_valid(base: DataFrame, balance: bool = True, scaling: str = MINMAX)
     Callers preparing several variants persist ``base`` once and derive
     every variant from it, so the raw table is scanned and de-duplicated once.
     """
-    kept, numbered = numbered_rows(base, balance)
-    return scale_numbered(kept, numbered, scaling)
+    kept = kept_rows(base, balance)
+    n, stats = kept_statistics(kept, [scaling])
+    return scale_numbered(number_kept(kept, n), stats[scaling], scaling)
 
 
-def numbered_rows(base: DataFrame, balance: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, kept rows with the dense id): the part of a variant that does not depend on scaling.
+def kept_rows(base: DataFrame, balance: bool = True) -> DataFrame:
+    """The rows a variant keeps: the balanced sample, or every valid record.
 
-    The balanced rows feed several passes (bucket count, quantiles, cell
-    counts, numbering, statistics), so they are checkpointed once to the
-    shared checkpoint folder instead of re-running the sampling each time.
+    The balanced rows feed several passes (statistics, quantiles, cell
+    counts, numbering), so they are checkpointed once to the shared
+    checkpoint folder instead of re-running the sampling each time.
     """
-    if balance:
-        checkpoint_root(base.sparkSession)
-        kept = undersample(base).checkpoint()
-    else:
-        kept = base
-    return kept, add_row_index(kept, label_desc_order(), id_col="id")
+    if not balance:
+        return base
+    checkpoint_root(base.sparkSession)
+    return undersample(base).checkpoint()
 
 
-def scale_numbered(kept: DataFrame, numbered: DataFrame, scaling: str = MINMAX) -> DataFrame:
-    """Scale numbered rows with statistics of the kept rows (numbering does not change the rows)."""
+def kept_statistics(kept: DataFrame, scalings) -> tuple[int, dict]:
+    """Row count and each scaling's one-row statistics table, from one aggregation over the kept rows.
+
+    Only the count and two numbers per scaled column reach the driver; each
+    statistics table is rebuilt from them as a one-row local table.
+    """
+    scalings = list(dict.fromkeys(scalings))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, sc in enumerate(scalings):
+        aggs += scaler_aggregates(scaled_columns(sc), sc, prefix=f"_s{i}_")
+    row = kept.agg(*aggs).first()
+    spark = kept.sparkSession
+    stats = {}
+    for i, sc in enumerate(scalings):
+        cols = scaled_columns(sc)
+        names = [f"{c}__{x}" for c in cols for x in ("a", "b")]
+        schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+        values = tuple(None if row[f"_s{i}_{n}"] is None else float(row[f"_s{i}_{n}"]) for n in names)
+        stats[sc] = spark.createDataFrame([values], schema)
+    return int(row["_rows"]), stats
+
+
+def number_kept(kept: DataFrame, rows: int) -> DataFrame:
+    """Kept rows with the dense id (label descending, then txn_id), buckets sized for ``rows`` rows."""
+    return add_row_index(kept, label_desc_order(), id_col="id", num_buckets=buckets_for_rows(rows))
+
+
+def scale_numbered(numbered: DataFrame, stats: DataFrame, scaling: str = MINMAX) -> DataFrame:
+    """Scale numbered rows with a fitted statistics table (numbering does not change the rows)."""
     cols = scaled_columns(scaling)
-    stats = fit_scaler(kept, cols, scaling)
     return apply_scaler(numbered, stats, cols, scaling).select(*PREPARED_COLUMNS)
 
 

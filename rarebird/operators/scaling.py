@@ -46,17 +46,22 @@ def scaler_statistics(df: DataFrame, columns=(*COMPONENTS, "amount")) -> DataFra
     return wide.select(F.inline(rows))
 
 
-def fit_scaler(df: DataFrame, columns, method: str = MINMAX) -> DataFrame:
-    """A single-row table of the statistics ``method`` needs for each column."""
+def scaler_aggregates(columns, method: str = MINMAX, prefix: str = "") -> list:
+    """The aggregate expressions of ``fit_scaler``: two statistics per column, ``<prefix><c>__a`` and ``__b``."""
     aggs = []
     for c in columns:
         if method == MINMAX:
-            aggs += [F.min(c).alias(f"{c}__a"), F.max(c).alias(f"{c}__b")]
+            aggs += [F.min(c).alias(f"{prefix}{c}__a"), F.max(c).alias(f"{prefix}{c}__b")]
         elif method == ZSCORE:
-            aggs += [F.avg(c).alias(f"{c}__a"), F.stddev_samp(c).alias(f"{c}__b")]
+            aggs += [F.avg(c).alias(f"{prefix}{c}__a"), F.stddev_samp(c).alias(f"{prefix}{c}__b")]
         else:
             raise ValueError(f"unknown scaling method {method!r}")
-    return df.agg(*aggs)
+    return aggs
+
+
+def fit_scaler(df: DataFrame, columns, method: str = MINMAX) -> DataFrame:
+    """A single-row table of the statistics ``method`` needs for each column."""
+    return df.agg(*scaler_aggregates(columns, method))
 
 
 def apply_scaler(df: DataFrame, stats: DataFrame, columns, method: str = MINMAX) -> DataFrame:
