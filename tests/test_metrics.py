@@ -153,3 +153,15 @@ def test_error_counts_per_group_with_a_hot_group(spark):
     assert (hot["scored"], hot["frauds"], hot["caught"], hot["missed"], hot["false_alarms"]) == (255, 50, 50, 0, 5)
     assert hot["recall"] == 1.0 and hot["false_alarm_rate"] == 5 / 205
     assert (small["scored"], small["frauds"], small["missed"], small["recall"], small["false_alarm_rate"]) == (1, 1, 1, 0.0, None)
+
+
+def test_threshold_half_equals_hard_predictions_on_the_tables(spark, sf001):
+    from rarebird.plans import predictions
+    from rarebird.sources.tables import model_predictions
+
+    sweep = {r.model: (r.tp, r.fp, r.fn, r.tn) for r in predictions.threshold_sweep(spark, sf001).collect()
+             if r.threshold == 0.5}
+    scored = (model_predictions(spark, sf001).where("score is not null")
+              .select("model", "txn_id", "label", "prediction", "score", "scored_at").distinct())
+    hard = {r.model: (r.tp, r.fp, r.fn, r.tn) for r in metrics.confusion_matrix(scored).collect()}
+    assert sweep and sweep == {m: hard[m] for m in sweep}
