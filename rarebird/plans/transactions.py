@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarebird.functions.events import event_time
 from rarebird.operators import cleaning, features, sampling, scaling, splitting
 from rarebird.operators.caching import cached
 from rarebird.operators.preparation import prepare_valid, valid_base
@@ -172,6 +173,30 @@ def merchant_fraud_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def late_arrival_report(spark: SparkSession, base_dir: str, lateness_hours: int = 1) -> DataFrame:
+    """Per event day: transactions, how many arrived more than ``lateness_hours`` late, and their fraud share.
+
+    Sizes the lateness limit of the streaming jobs: a record is late when its
+    arrival (ingested_at) is more than the limit after its event time.
+    Copies of a txn_id count once; a record without a time has a null day.
+    One aggregation with map-side combining over four scanned columns.
+    """
+    rows = cleaning.dedup_by_key(card_txn(spark, base_dir).select("txn_id", "time", "label", "ingested_at"), "txn_id")
+    event_ts = event_time("time")
+    late = F.col("ingested_at") > event_ts + F.make_dt_interval(hours=F.lit(lateness_hours))
+    counts = rows.groupBy(F.to_date(event_ts).alias("event_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("transactions"),
+        F.count_if(late).cast("bigint").alias("late"),
+        F.count_if(F.col("label") == 1).cast("bigint").alias("frauds"),
+        F.count_if(late & (F.col("label") == 1)).cast("bigint").alias("late_frauds"),
+    )
+    return counts.select(
+        "event_date", "transactions", "late", (F.col("late") / F.col("transactions")).alias("late_share"),
+        "frauds", "late_frauds",
+        F.when(F.col("late") > 0, F.col("late_frauds") / F.col("late")).alias("late_fraud_share"),
+    )
+
+
 def prepare_transactions(spark: SparkSession, base_dir: str, balance: bool = True, scaling_method: str = "minmax",
                          out_dir: str | None = None) -> DataFrame:
     """Prepare one dataset variant and overwrite the prepared table.
@@ -360,3 +385,23 @@ s AS (SELECT {_MINMAX_STATS} FROM n)
 SELECT id, txn_id, time, {_MINMAX}, amount, label FROM n, s
 """
 
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT txn_id, time, label, ingested_at FROM card_txn),
+e AS (SELECT txn_id, label,
+             TIMESTAMP '2026-03-01 00:00:00' + to_microseconds(CAST(time * 1000000.0 AS BIGINT)) AS event_ts,
+             CAST(ingested_at AS TIMESTAMP) AS arrived
+      FROM d),
+c AS (
+  SELECT CAST(event_ts AS DATE) AS event_date,
+         CAST(COUNT(*) AS BIGINT) AS transactions,
+         CAST(COUNT(*) FILTER (WHERE arrived > event_ts + INTERVAL 1 HOUR) AS BIGINT) AS late,
+         CAST(COUNT(*) FILTER (WHERE label = 1) AS BIGINT) AS frauds,
+         CAST(COUNT(*) FILTER (WHERE arrived > event_ts + INTERVAL 1 HOUR AND label = 1) AS BIGINT) AS late_frauds
+  FROM e GROUP BY CAST(event_ts AS DATE)
+)
+SELECT event_date, transactions, late, CAST(late AS DOUBLE) / CAST(transactions AS DOUBLE) AS late_share,
+       frauds, late_frauds,
+       CASE WHEN late > 0 THEN CAST(late_frauds AS DOUBLE) / CAST(late AS DOUBLE) END AS late_fraud_share
+FROM c
+"""

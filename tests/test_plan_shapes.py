@@ -27,7 +27,7 @@ QUERIES = [
     ("transactions", ["class_counts", "drop_duplicates", "select_by_ids", "minmax_scale", "standard_scale",
                       "range_audit", "attach_columns", "repeated_splits", "split_sizes", "train_only_scaling",
                       "sample_exact", "undersample", "add_row_index", "assemble_features",
-                      "merchant_fraud_rates"]),
+                      "merchant_fraud_rates", "late_arrival_report"]),
 ]
 CASES = [(m, n) for m, names in QUERIES for n in names]
 
