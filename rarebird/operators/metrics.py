@@ -320,3 +320,45 @@ def error_counts(df: DataFrame, by, label: str = "label", prediction: str = "pre
         F.when(F.col("frauds") > 0, F.col("caught") / F.col("frauds")).alias("recall"),
         F.when(genuine > 0, F.col("false_alarms") / genuine).alias("false_alarm_rate"),
     )
+
+
+def cost_optimal_threshold(scored: DataFrame, amounts: DataFrame, alarm_cost_cents: int = 500, by=("model",),
+                           key: str = "txn_id", label: str = "label", score: str = "score",
+                           amount: str = "amount") -> DataFrame:
+    """Per group, the score threshold t (flag when score >= t) with the lowest money cost.
+
+    Cost is the amount of the frauds left unflagged plus ``alarm_cost_cents``
+    per genuine transaction flagged, in whole cents, so costs and their ties
+    are exact; candidates are the group's distinct scores and ties go to the
+    higher threshold (fewer alarms).  Scored rows are joined to one amount
+    per key, reduced to one row per (group, score), and the running sums
+    below each score come from quantile buckets, not one sorted task; the
+    minimum is an aggregation.  Rows without a score or a 0/1 label are left
+    out; a missing amount counts as 0.
+    """
+    by = list(by)
+    rows = scored.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).join(
+        amounts.select(key, amount), on=key, how="left")
+    cents = F.coalesce(F.round(F.col(amount) * F.lit(100)).cast("bigint"), F.lit(0).cast("bigint"))
+    hist = rows.groupBy(*by, score).agg(
+        F.sum(F.when(F.col(label) == 1, cents).otherwise(0)).cast("bigint").alias("fraud_cents"),
+        F.count_if(F.col(label) == 0).cast("bigint").alias("genuine"),
+    )
+    ranked = running_sums(quantile_buckets(hist, score), by, [score], ["fraud_cents", "genuine"])
+    totals = hist.groupBy(*by).agg(F.sum("fraud_cents").alias("_fc"), F.sum("genuine").alias("_g"))
+    joined = ranked.join(totals, on=by, how="inner") if by else ranked.crossJoin(totals)
+    alarms = F.col("_g") - F.col("before_genuine")
+    cost = F.col("before_fraud_cents") + F.lit(alarm_cost_cents) * alarms
+    candidates = joined.select(*by, F.col(score).alias("threshold"), F.col("before_fraud_cents").alias("missed_c"),
+                               (F.col("_fc") - F.col("before_fraud_cents")).alias("caught_c"),
+                               alarms.alias("false_alarms"), cost.alias("cost_c"))
+    best = candidates.groupBy(*by).agg(
+        F.min_by(F.struct("threshold", "missed_c", "caught_c", "false_alarms", "cost_c"),
+                 F.struct(F.col("cost_c"), -F.col("threshold"))).alias("_b"))
+    return best.select(
+        *by, F.col("_b.threshold").alias("threshold"),
+        (F.col("_b.cost_c") / F.lit(100.0)).alias("cost"),
+        (F.col("_b.missed_c") / F.lit(100.0)).alias("missed_amount"),
+        (F.col("_b.caught_c") / F.lit(100.0)).alias("caught_amount"),
+        F.col("_b.false_alarms").cast("bigint").alias("false_alarms"),
+    )

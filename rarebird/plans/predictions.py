@@ -120,6 +120,20 @@ def daily_recall_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Cost of one false alarm (reviewing a genuine transaction), in cents.
+ALARM_COST_CENTS = 500
+
+
+def cost_optimal_threshold(spark: SparkSession, base_dir: str, alarm_cost_cents: int = ALARM_COST_CENTS) -> DataFrame:
+    """Per scoring model, the score threshold with the lowest cost: missed fraud amount plus a cost per alarm.
+
+    Picks an operating point by money rather than by counts.  Amounts come
+    from the raw transactions, one per id.
+    """
+    amounts = card_txn(spark, base_dir).groupBy("txn_id").agg(F.max("amount").alias("amount"))
+    return metrics.cost_optimal_threshold(_distinct_scored(spark, base_dir), amounts, alarm_cost_cents)
+
+
 # Score thresholds of the default sweep: 0.1, 0.2, ..., 0.9.
 SWEEP_THRESHOLDS = [k / 10 for k in range(1, 10)]
 CALIBRATION_BINS = 10
@@ -334,3 +348,26 @@ SELECT event_date, model, scored, frauds, CAST(frauds AS DOUBLE) / CAST(scored A
          AS false_alarm_rate
 FROM c
 """
+
+COST_OPTIMAL_THRESHOLD_SQL = f"""
+WITH p AS (SELECT DISTINCT model, txn_id, label, prediction, score, scored_at FROM model_predictions
+           WHERE score IS NOT NULL AND label IN (0, 1)),
+a AS (SELECT txn_id, MAX(amount) AS amount FROM card_txn GROUP BY txn_id),
+j AS (SELECT p.model, p.label, p.score, COALESCE(CAST(ROUND(a.amount * 100) AS BIGINT), 0) AS cents
+      FROM p LEFT JOIN a ON p.txn_id = a.txn_id),
+h AS (SELECT model, score, SUM(CASE WHEN label = 1 THEN cents ELSE 0 END) AS fc,
+             COUNT(*) FILTER (WHERE label = 0) AS g
+      FROM j GROUP BY model, score),
+r AS (SELECT model, score,
+             COALESCE(SUM(fc) OVER w, 0) AS missed,
+             SUM(fc) OVER (PARTITION BY model) - COALESCE(SUM(fc) OVER w, 0) AS caught,
+             SUM(g) OVER (PARTITION BY model) - COALESCE(SUM(g) OVER w, 0) AS alarms
+      FROM h
+      WINDOW w AS (PARTITION BY model ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (SELECT *, missed + {ALARM_COST_CENTS} * alarms AS cost,
+             ROW_NUMBER() OVER (PARTITION BY model ORDER BY missed + {ALARM_COST_CENTS} * alarms, score DESC) AS rk
+      FROM r)
+SELECT model, score AS threshold, CAST(cost AS DOUBLE) / 100.0 AS cost, CAST(missed AS DOUBLE) / 100.0 AS missed_amount,
+       CAST(caught AS DOUBLE) / 100.0 AS caught_amount, CAST(alarms AS BIGINT) AS false_alarms
+FROM c WHERE rk = 1
+"""

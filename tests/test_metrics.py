@@ -165,3 +165,21 @@ def test_threshold_half_equals_hard_predictions_on_the_tables(spark, sf001):
               .select("model", "txn_id", "label", "prediction", "score", "scored_at").distinct())
     hard = {r.model: (r.tp, r.fp, r.fn, r.tn) for r in metrics.confusion_matrix(scored).collect()}
     assert sweep and sweep == {m: hard[m] for m in sweep}
+
+
+def test_cost_optimal_threshold_equals_brute_force(spark):
+    # Scores, labels and amounts made up for the test; ties in score on purpose.
+    rows = [("A", i, 1 if i % 4 == 0 else 0, round(((i * 37) % 11) / 10, 1)) for i in range(1, 60)]
+    amounts = [(i, float((i * 13) % 50) + 0.25) for i in range(1, 60) if i != 8]
+    df = spark.createDataFrame(rows, "model string, txn_id long, label int, score double")
+    am = spark.createDataFrame(amounts, "txn_id long, amount double")
+    got = metrics.cost_optimal_threshold(df, am, alarm_cost_cents=700).collect()[0]
+    cents = {i: round(a * 100) for i, a in amounts}
+    best = None
+    for t in sorted({r[3] for r in rows}):
+        missed = sum(cents.get(r[1], 0) for r in rows if r[2] == 1 and r[3] < t)
+        alarms = sum(1 for r in rows if r[2] == 0 and r[3] >= t)
+        key = (missed + 700 * alarms, -t)
+        if best is None or key < best[0]:
+            best = (key, t, missed, alarms)
+    assert (got.threshold, got.cost, got.missed_amount, got.false_alarms) == (best[1], best[0][0] / 100, best[2] / 100, best[3])

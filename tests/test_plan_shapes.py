@@ -21,7 +21,7 @@ AGGREGATES = ("HashAggregate", "ObjectHashAggregate", "SortAggregate")
 QUERIES = [
     ("predictions", ["confusion_matrix", "evaluate", "score_auc", "approx_score_auc", "roc_curve",
                      "threshold_sweep", "calibration_by_bin", "fraud_amount_caught", "merchant_model_errors",
-                     "daily_recall_drift"]),
+                     "daily_recall_drift", "cost_optimal_threshold"]),
     ("voting", ["majority_vote", "align_predictions", "check_alignment", "ensemble_sweep", "pairwise_agreement"]),
     ("trial_reports", ["summarize_trials", "summarize_families", "best_configuration", "run_status"]),
     ("transactions", ["class_counts", "drop_duplicates", "select_by_ids", "minmax_scale", "standard_scale",
