@@ -56,13 +56,19 @@ def filter_class(df: DataFrame, cls: int = 1, label: str = "label") -> DataFrame
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """Distinct rows (all columns equal, nulls equal) with the row counts before and after.
 
-    The two counts are computed as aggregates joined back as a single-row
-    broadcast, so the input is scanned without collecting anything.
+    One aggregation groups identical rows and counts their copies; the
+    distinct rows and both totals (sum of the copies, number of groups) come
+    from that one exchange, which Spark reuses for both branches.  The totals
+    are one row, joined back as a broadcast.
     """
-    distinct = df.distinct()
-    before = df.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = distinct.agg(F.count(F.lit(1)).alias("rows_after"))
-    counts = before.crossJoin(after)
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = grouped.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_before"),
+        F.count(F.lit(1)).cast("bigint").alias("rows_after"),
+    )
+    # Every group has at least one copy; keeping the count in use keeps both
+    # branches' aggregations identical, so their exchange is shared.
+    distinct = grouped.where(F.col("_copies") > 0).drop("_copies")
     return distinct.crossJoin(F.broadcast(counts))
 
 
