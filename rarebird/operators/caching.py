@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from rarebird.session import checkpoint_root
+
 
 @contextmanager
 def cached(*dfs: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
@@ -23,3 +25,15 @@ def cached(*dfs: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
     finally:
         for d in dfs:
             d.unpersist()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, lineage cut.
+
+    For inputs that several jobs read (a count, histograms, quantiles, the
+    final rows): each job then reads the written rows instead of recomputing
+    them, e.g. a scan and a de-duplication shuffle per job.  Written to
+    shared storage, the rows also survive the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

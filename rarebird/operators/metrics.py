@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rarebird.functions.rates import confusion_counts, rate_columns
 from rarebird.functions.rounding import r4
 from rarebird.operators.ordered import quantile_buckets, running_sums
-from rarebird.session import checkpoint_root
+from rarebird.operators.caching import checkpointed
 
 
 def dedup_predictions(df: DataFrame, model: str = "model", key: str = "txn_id",
@@ -73,17 +73,6 @@ def reference_named(counts: DataFrame, keys) -> DataFrame:
     )
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared checkpoint folder (computed once, lineage cut).
-
-    Histograms are read by several jobs (row count, quantiles, totals, the
-    running sums); without this each job would rescan and re-aggregate the
-    input.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def score_histogram(df: DataFrame, by, label: str = "label", score: str = "score") -> DataFrame:
     """Positive and negative counts per (group, distinct score); null scores dropped."""
     return (
@@ -104,7 +93,7 @@ def score_auc(df: DataFrame, by=("model",), label: str = "label", score: str = "
     ``auc_from_histogram`` does the rest.
     """
     by = list(by)
-    return auc_from_histogram(materialized(score_histogram(df, by, label, score)), by, score, num_buckets)
+    return auc_from_histogram(checkpointed(score_histogram(df, by, label, score)), by, score, num_buckets)
 
 
 def auc_from_histogram(hist: DataFrame, by=("model",), score: str = "score",
@@ -173,7 +162,7 @@ def roc_curve(df: DataFrame, by=("model",), label: str = "label", score: str = "
               num_buckets: int | None = None) -> DataFrame:
     """One ROC point per group and distinct score t: shares of positives and negatives scoring >= t."""
     by = list(by)
-    hist = materialized(score_histogram(df, by, label, score))
+    hist = checkpointed(score_histogram(df, by, label, score))
     bucketed = quantile_buckets(hist, score, num_buckets)
     ranked = running_sums(bucketed, by, [score], ["pos", "neg"])
     # Totals per group come from a small aggregate joined back, not a group-wide window.
@@ -356,7 +345,7 @@ def cost_optimal_threshold(scored: DataFrame, amounts: DataFrame, alarm_cost_cen
         F.sum(F.when(F.col(label) == 1, cents).otherwise(0)).cast("bigint").alias("fraud_cents"),
         F.count_if(F.col(label) == 0).cast("bigint").alias("genuine"),
     )
-    hist = materialized(hist)
+    hist = checkpointed(hist)
     ranked = running_sums(quantile_buckets(hist, score), by, [score], ["fraud_cents", "genuine"])
     totals = hist.groupBy(*by).agg(F.sum("fraud_cents").alias("_fc"), F.sum("genuine").alias("_g"))
     joined = ranked.join(totals, on=by, how="inner") if by else ranked.crossJoin(totals)

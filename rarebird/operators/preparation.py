@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rarebird.operators.caching import checkpointed
 from rarebird.operators.cleaning import valid_transactions
 from rarebird.operators.sampling import add_row_index, label_desc_order, undersample
 from rarebird.operators.ordered import buckets_for_rows
 from rarebird.operators.scaling import MINMAX, ZSCORE, apply_scaler, scaler_aggregates
-from rarebird.session import checkpoint_root
 from rarebird.sources.tables import COMPONENTS
 
 PREPARED_COLUMNS = ["id", "txn_id", "time", *COMPONENTS, "amount", "label"]
@@ -59,8 +59,7 @@ def kept_rows(base: DataFrame, balance: bool = True) -> DataFrame:
     """
     if not balance:
         return base
-    checkpoint_root(base.sparkSession)
-    return undersample(base).checkpoint()
+    return checkpointed(undersample(base))
 
 
 def kept_statistics(kept: DataFrame, scalings) -> tuple[int, dict]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rarebird.functions.events import event_time
 from rarebird.operators import cleaning, features, sampling, scaling, splitting
-from rarebird.operators.caching import cached
+from rarebird.operators.caching import cached, checkpointed
 from rarebird.operators.preparation import prepare_valid, valid_base
 from rarebird.session import work_dir
 from rarebird.sources.tables import COMPONENTS, card_txn, model_predictions
@@ -126,23 +126,35 @@ def train_only_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_exact(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
-    """Exactly k genuine transactions, the smallest by hash (default k: the fraud count)."""
-    return sampling.sample_exact(_valid(spark, base_dir).select(*RECORD_COLUMNS), k)
+    """Exactly k genuine transactions, the smallest by hash (default k: the fraud count).
+
+    The valid, de-duplicated records are checkpointed once: the fraud count,
+    both hash histograms and the final filter each read them.
+    """
+    return sampling.sample_exact(checkpointed(_valid(spark, base_dir).select(*RECORD_COLUMNS)), k)
 
 
 def undersample(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every transaction of the rarer class plus as many of the other."""
-    return sampling.undersample(_valid(spark, base_dir).select(*RECORD_COLUMNS))
+    """Every transaction of the rarer class plus as many of the other.
+
+    The valid, de-duplicated records are checkpointed once: both hash
+    histograms and the final filter each read them.
+    """
+    return sampling.undersample(checkpointed(_valid(spark, base_dir).select(*RECORD_COLUMNS)))
 
 
 def sample_fraction_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fraud plus genuine transactions kept with probability frauds / genuine."""
-    return sampling.sample_fraction_by_class(_valid(spark, base_dir).select(*RECORD_COLUMNS))
+    return sampling.sample_fraction_by_class(checkpointed(_valid(spark, base_dir).select(*RECORD_COLUMNS)))
 
 
 def add_row_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transactions numbered densely by label descending (nulls last), then id."""
-    return sampling.add_row_index(_distinct_txn(spark, base_dir), sampling.label_desc_order(), id_col="id")
+    """Transactions numbered densely by label descending (nulls last), then id.
+
+    The de-duplicated records are checkpointed once: the row count, the
+    quantiles, the cell counts and the numbering each read them.
+    """
+    return sampling.add_row_index(checkpointed(_distinct_txn(spark, base_dir)), sampling.label_desc_order(), id_col="id")
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
