@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 #: Pieces that a worker remembers; it starts afresh when they are more.
-CACHE_SIZE = 700_000
+CACHE_SIZE = 1_200_000
 
 
 #: ASCII marks, digits and letters with the letters of Latin-1: every tokenizer
@@ -27,7 +27,9 @@ COMMON = re.compile(f" ?[!-~{LETTER}]+").fullmatch
 #: White space other than blanks and line ends, as Python sees it.
 OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 #: Marks the first piece of a text, which has no space before it; no other piece begins so.
-FIRST = "\n"
+FIRST = "\r"
+#: Marks that often follow a word.
+ENDS = (".", ",")
 ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
 
 
@@ -61,6 +63,7 @@ class PieceEncoder(dict):
         self.parts = re.compile(f"{ENDINGS}|{space}[{LETTER}]+|{digits}|{space}[^ 0-9{LETTER}]+").findall
         self.merge = self.tokenizer.model.tokenize
         self.signs = ByteSigns()
+        self.end_ids = {c: self.tokenizer.encode(c).ids for c in ENDS}
         self._forget()
 
     def _forget(self) -> None:
@@ -71,8 +74,15 @@ class PieceEncoder(dict):
         self.used = 0
 
     def __missing__(self, key: str) -> int:
-        piece = key if self.drops_space else key[1:] if key[:1] == FIRST else " " + key
-        if COMMON(piece):
+        if self.drops_space:
+            piece = key
+        else:
+            piece = key[1:] if key[:1] == FIRST else key if key[:1] == "\n" else " " + key
+        stem = self.get(key[:-1]) if key[-1:] in ENDS and "a" <= key[-2:-1] <= "z" else None
+        if stem is not None:  # a mark after a plain letter is a word of its own
+            a, n = self.begin[stem], self.length[stem]
+            ids = [*self.pool[a:a + n].tolist(), *self.end_ids[key[-1]]]
+        elif COMMON(piece):
             text = piece.lower() if self.drops_space else piece
             ids = [t.id for part in self.parts(text) for t in self.merge(part.translate(self.signs))]
         else:
@@ -93,10 +103,10 @@ class PieceEncoder(dict):
         if self.drops_space:
             # split() also cuts at control characters that are no white space to the tokenizer
             return re.split("[ \t\n\r]+", text) if odd else text.split()
-        if odd or "  " in text or " \n" in text or "\n " in text:
+        if odd or "  " in text or "\n\n" in text or " \n" in text or "\n " in text:
             keys = re.split(r"(?<=\S) (?=\S)", text)
-        else:
-            keys = text.split(" ")
+        else:  # single line ends are cuts too; they stay with the word after them
+            keys = text.replace("\n", " \n").split(" ")
         keys[0] = FIRST + keys[0]
         return keys
 
