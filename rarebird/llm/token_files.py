@@ -115,7 +115,7 @@ def write_token_files(
         encode_text = encoder(tokenizer).encode
         for batch in batches:
             rows = []
-            press = zstandard.ZstdCompressor(level=3)
+            press = zstandard.ZstdCompressor(level=1)
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.append(encode_text(text.as_py()), np.uint32(end_id)).astype("<u4").tobytes()
                 file = 0 if doc_id is None else int(np.searchsorted(cuts, doc_id, side="right"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -46,8 +47,8 @@ class ByteSigns(dict):
 class PieceEncoder(dict):
     """ids of whole texts, equal to ``Tokenizer.encode(text, add_special_tokens=False).ids``.
 
-    The dictionary numbers the pieces met so far; ``begin`` and ``length`` say
-    where in ``pool`` the ids of each lie.
+    The dictionary numbers the pieces met so far; the ids of piece k are those
+    in ``pool`` from ``edges[k]`` to ``edges[k + 1]``.
     """
 
     def __init__(self, path: str):
@@ -63,38 +64,37 @@ class PieceEncoder(dict):
         self.parts = re.compile(f"{ENDINGS}|{space}[{LETTER}]+|{digits}|{space}[^ 0-9{LETTER}]+").findall
         self.merge = self.tokenizer.model.tokenize
         self.signs = ByteSigns()
-        self.end_ids = {c: self.tokenizer.encode(c).ids for c in ENDS}
+        self.end_ids = {c: self.tokenizer.encode(c).ids for c in (*ENDS, "\n")}
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
-        self.length = np.zeros(1 << 16, dtype=np.int64)
-        self.begin = np.zeros(1 << 16, dtype=np.int64)
-        self.pool = np.zeros(1 << 18, dtype=np.uint32)
-        self.used = 0
+        self.pool = array("I")
+        self.edges = array("q", [0])
 
     def __missing__(self, key: str) -> int:
         if self.drops_space:
             piece = key
         else:
             piece = key[1:] if key[:1] == FIRST else key if key[:1] == "\n" else " " + key
+        # a mark after a plain letter is a word of its own, and so is a line end before a word
+        if piece[:1] == "\n" and COMMON(piece[1:]):
+            self.pool.extend(self.end_ids["\n"])
+            piece = piece[1:]
         stem = self.get(key[:-1]) if key[-1:] in ENDS and "a" <= key[-2:-1] <= "z" else None
-        if stem is not None:  # a mark after a plain letter is a word of its own
-            a, n = self.begin[stem], self.length[stem]
-            ids = [*self.pool[a:a + n].tolist(), *self.end_ids[key[-1]]]
+        if stem is not None:
+            # the ids of the piece without its mark, with those of a line end if it has one
+            del self.pool[self.edges[-1]:]
+            self.pool.extend(self.pool[self.edges[stem]:self.edges[stem + 1]])
+            self.pool.extend(self.end_ids[key[-1]])
         elif COMMON(piece):
             text = piece.lower() if self.drops_space else piece
-            ids = [t.id for part in self.parts(text) for t in self.merge(part.translate(self.signs))]
+            parts = (text,) if text.isalpha() else self.parts(text)
+            self.pool.extend([t.id for part in parts for t in self.merge(part.translate(self.signs))])
         else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        k, n = len(self), len(ids)
-        if k == len(self.length):
-            self.length, self.begin = (np.concatenate([x, np.zeros_like(x)]) for x in (self.length, self.begin))
-        while self.used + n > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[self.used:self.used + n] = ids
-        self.length[k], self.begin[k], self[key] = n, self.used, k
-        self.used += n
+            self.pool.extend(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        self.edges.append(len(self.pool))
+        k = self[key] = len(self)
         return k
 
     def _keys(self, text: str) -> list[str]:
@@ -120,11 +120,13 @@ class PieceEncoder(dict):
             self._forget()
         keys = self._keys(text)
         which = np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
-        length = self.length[which]
+        edges = np.frombuffer(self.edges, dtype=np.int64)
+        begin, length = edges[which], edges[which + 1] - edges[which]
         ends = np.cumsum(length)
         if not len(ends):
             return np.empty(0, dtype=np.uint32)
-        return self.pool[np.arange(ends[-1]) + np.repeat(self.begin[which] - ends + length, length)]
+        places = np.arange(ends[-1]) + np.repeat(begin - ends + length, length)
+        return np.frombuffer(self.pool, dtype=np.uint32)[places]
 
 
 @lru_cache(maxsize=2)
