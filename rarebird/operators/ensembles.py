@@ -146,14 +146,14 @@ def ensemble_sweep(df: DataFrame, models, min_size: int = 2, model="model", key=
     """Counts and the ten rates for every subset of at least ``min_size`` models.
 
     Only ids scored by every model, with a single label across their rows,
-    are evaluated.  The subset table has 2**k rows for k models, so it is
-    broadcast with a bound that does not grow with the data.
+    are evaluated; without any such id every subset has counts of 0.  Votes
+    are first reduced to one row per label and pattern of votes.
     """
     models = order_models(models)
     spark = df.sparkSession
     patterns = vote_patterns(df, models, model, key, label, prediction)
     subsets = subset_table(spark, models, min_size)
-    voted = patterns.join(F.broadcast(subsets), how="cross").withColumn(
+    voted = subsets.join(patterns, F.lit(True), "left").withColumn(
         "vote", (F.bit_count(F.col("votes").bitwiseAND(F.col("mask"))) * 2 > F.col("size")).cast("int")
     )
     counts = voted.groupBy("ensemble", "members", "size", "mask").agg(

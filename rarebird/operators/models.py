@@ -45,25 +45,30 @@ def typed_params(params: dict) -> dict:
     return out
 
 
+_TREE = {"minInstancesPerNode": 1, "minInfoGain": 0.0, "seed": SEED}
+_LINEAR = {"tol": 1e-6, "fitIntercept": True, "standardization": False}
+#: Estimator of each family and the settings it has unless the caller gives others.
+ESTIMATORS = {
+    "DT": (DecisionTreeClassifier, _TREE | {"maxMemoryInMB": 256, "cacheNodeIds": False, "checkpointInterval": 10}),
+    "RF": (RandomForestClassifier, _TREE | {"featureSubsetStrategy": "auto", "subsamplingRate": 1.0, "bootstrap": False}),
+    "GBT": (GBTClassifier, _TREE | {
+        "lossType": "logistic", "stepSize": 0.1, "subsamplingRate": 1.0, "featureSubsetStrategy": "all",
+    }),
+    "LR": (LogisticRegression, _LINEAR | {"threshold": 0.5, "family": "binomial"}),
+    "LSVC": (LinearSVC, _LINEAR | {"threshold": 0.0}),
+}
+
+
 def estimator(family: str, params: dict | None = None, features: str = "features", label: str = "label"):
-    """A configured estimator of ``family`` (DT, RF, GBT, LR or LSVC)."""
-    p = typed_params(params or {})
-    common = {"featuresCol": features, "labelCol": label}
-    if family == "DT":
-        return DecisionTreeClassifier(minInstancesPerNode=1, minInfoGain=0.0, maxMemoryInMB=256,
-                                      cacheNodeIds=False, checkpointInterval=10, seed=SEED, **common, **p)
-    if family == "RF":
-        return RandomForestClassifier(minInstancesPerNode=1, minInfoGain=0.0, featureSubsetStrategy="auto",
-                                      subsamplingRate=1.0, bootstrap=False, seed=SEED, **common, **p)
-    if family == "GBT":
-        return GBTClassifier(lossType="logistic", stepSize=0.1, subsamplingRate=1.0, featureSubsetStrategy="all",
-                             minInstancesPerNode=1, minInfoGain=0.0, seed=SEED, **common, **p)
-    if family == "LR":
-        return LogisticRegression(tol=1e-6, fitIntercept=True, threshold=0.5, family="binomial",
-                                  standardization=False, **common, **p)
-    if family == "LSVC":
-        return LinearSVC(tol=1e-6, fitIntercept=True, threshold=0.0, standardization=False, **common, **p)
-    raise ValueError(f"unknown family {family!r}")
+    """A configured estimator of ``family`` (DT, RF, GBT, LR or LSVC).
+
+    ``params`` may hold any of Spark's parameters of the family, fixed settings
+    and output column names included; they win over the defaults.
+    """
+    if family not in ESTIMATORS:
+        raise ValueError(f"unknown family {family!r}")
+    kind, settings = ESTIMATORS[family]
+    return kind(**{**settings, "featuresCol": features, "labelCol": label, **typed_params(params or {})})
 
 
 def fit(family: str, train: DataFrame, params: dict | None = None, **kw):
@@ -81,10 +86,10 @@ def score(model, df: DataFrame, family: str, key: str = "txn_id", label: str = "
     The score is null for LSVC, which has no probability.
     """
     out = model.transform(df)
-    prob = vector_to_array(F.col("probability"))[1] if has_probability(family) else F.lit(None).cast("double")
+    prob = vector_to_array(F.col(model.getProbabilityCol()))[1] if has_probability(family) else F.lit(None).cast("double")
     return out.select(
         F.lit(family).alias("model"), F.col(key), F.col(label).cast("int").alias(label),
-        F.col("prediction").cast("int").alias("prediction"), prob.cast("double").alias("score"),
+        F.col(model.getPredictionCol()).cast("int").alias("prediction"), prob.cast("double").alias("score"),
     )
 
 
@@ -104,7 +109,7 @@ def feature_weights(model, family: str) -> list[float]:
 def margin(model, df: DataFrame, family: str, key: str = "txn_id", label: str = "label") -> DataFrame:
     """The ranking score used for ROC areas: probability of fraud, or the raw margin for LSVC."""
     out = model.transform(df)
-    col = "rawPrediction" if family == "LSVC" else "probability"
+    col = model.getRawPredictionCol() if family == "LSVC" else model.getProbabilityCol()
     return out.select(F.col(key), F.col(label).cast("int").alias(label),
                       vector_to_array(F.col(col))[1].cast("double").alias("score"))
 

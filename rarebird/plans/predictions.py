@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarebird.functions.events import event_time
+from rarebird.functions.events import event_date
 from rarebird.functions.rates import rate_sql
 from rarebird.operators import metrics
 from rarebird.sources.tables import card_txn, model_predictions
@@ -110,7 +110,7 @@ def daily_recall_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     per id; a transaction without a time, or absent, lands under a null day).
     """
     days = card_txn(spark, base_dir).groupBy("txn_id").agg(
-        F.max(F.to_date(event_time("time"))).alias("event_date")
+        F.max(event_date("time")).alias("event_date")
     )
     joined = _distinct_predictions(spark, base_dir).join(days, on="txn_id", how="left")
     counts = metrics.error_counts(joined, ["event_date", "model"])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarebird.functions.events import event_time
+from rarebird.functions.events import event_date, event_time
 from rarebird.operators import cleaning, features, sampling, scaling, splitting
 from rarebird.operators.caching import cached, checkpointed
 from rarebird.operators.preparation import prepare_valid, valid_base
@@ -196,7 +196,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str, lateness_hours: int
     rows = cleaning.dedup_by_key(card_txn(spark, base_dir).select("txn_id", "time", "label", "ingested_at"), "txn_id")
     event_ts = event_time("time")
     late = F.col("ingested_at") > event_ts + F.make_dt_interval(hours=F.lit(lateness_hours))
-    counts = rows.groupBy(F.to_date(event_ts).alias("event_date")).agg(
+    counts = rows.groupBy(event_date("time").alias("event_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         F.count_if(late).cast("bigint").alias("late"),
         F.count_if(F.col("label") == 1).cast("bigint").alias("frauds"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rarebird.functions.rates import rate_sql
 from rarebird.operators import ensembles
@@ -78,7 +79,8 @@ def ensemble_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     preds = raw.select("model", "txn_id", "label", "prediction").distinct()
     report = ensembles.ensemble_sweep(preds, models, min_size=1)
     report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
-    ensembles.check_alignment(raw, models).write.mode("overwrite").parquet(os.path.join(out_dir, "excluded"))
+    excluded = ensembles.check_alignment(raw, models).where((F.size("missing") > 0) | F.col("conflict"))
+    excluded.write.mode("overwrite").parquet(os.path.join(out_dir, "excluded"))
     return spark.read.parquet(os.path.join(out_dir, "report"))
 
 

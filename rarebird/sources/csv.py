@@ -10,7 +10,7 @@ file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,15 +47,26 @@ def read_transactions(spark: SparkSession, path: str, schema: T.StructType = CAR
     unknown = [n for n in names if n not in types]
     if unknown:
         raise ValueError(f"CSV at {path} has undeclared columns {unknown}")
-    file_schema = T.StructType([T.StructField(n, types[n]) for n in names])
+    # Read as text: the CSV reader does not parse columns that a query leaves out, and so
+    # would not notice their malformed values.
     raw = (
-        spark.read.schema(file_schema)
+        spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
+
+    def parsed(name: str, text: Column) -> Column:
+        if isinstance(types[name], T.TimestampType):
+            return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+        return text.try_cast(types[name])
+
+    # Trimmed here only: were these the very expressions selected below, the optimizer would
+    # derive a constraint for every combination of them and run out of memory.
+    malformed = F.array_contains(F.array(*[F.col(n).isNotNull() & parsed(n, F.trim(n)).isNull() for n in names]), True)
+    error = F.raise_error(F.concat(F.lit(f"malformed line in {path}: "), F.to_json(F.struct(*names)))).cast("boolean")
+    raw = raw.where(F.when(malformed, error).otherwise(F.lit(True))).select(*[parsed(n, F.col(n)).alias(n) for n in names])
     out = []
     if "id" in names:
         out.append(F.col("id").cast("bigint").alias("id"))
