@@ -74,7 +74,7 @@ def mix_sources(
     groups = max(1, 2 ** math.ceil(math.log2(max(1, docs.count()) / GROUP)))
     rows = docs.withColumns({
         "size": word_count(F.col("text")),
-        "_order": F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), F.substring("text", 1, 1000)),
+        "_order": F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "text"),
     }).withColumn("_group", F.pmod("_order", F.lit(groups)))
 
     group_sizes = written(rows.groupBy("source", "_group").agg(F.sum("size").alias("_words")), "mix-groups")
