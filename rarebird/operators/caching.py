@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from rarebird.session import checkpoint_root
+from rarebird.session import checkpoint_root, work_dir
 
 
 @contextmanager
@@ -37,3 +37,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder under the shared checkpoint root and read back.
+
+    Cuts the lineage as ``checkpointed`` does, and later jobs read only the
+    columns they need.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

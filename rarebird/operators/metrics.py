@@ -6,6 +6,7 @@ models are evaluated together with one partial + final aggregation.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,9 @@ from rarebird.functions.rounding import r4
 from rarebird.operators.ordered import quantile_buckets, running_sums
 from rarebird.operators.caching import checkpointed
 
+#: Groups whose bucket edges (some kilobytes each) are broadcast; more of them are joined by a shuffle.
+MAX_BROADCAST_GROUPS = 2000
+
 
 def dedup_predictions(df: DataFrame, model: str = "model", key: str = "txn_id",
                       label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -126,31 +130,50 @@ def auc_from_histogram(hist: DataFrame, by=("model",), score: str = "score",
 
 
 def approx_score_auc(df: DataFrame, by=("model",), label: str = "label", score: str = "score",
-                     num_buckets: int = 4096) -> DataFrame:
-    """ROC area from a score histogram of quantile buckets (ties within a bucket count half).
-
-    One aggregation to (group, bucket) counts and a small window; positives
-    and negatives stay exact.  The error is at most half the share of
-    positive-negative pairs that fall in a common bucket.
+                     max_error: float = 0.01) -> DataFrame:
+    """ROC area per group from a small score histogram, within ``max_error`` of the exact area.
+
+    Only pairs of a positive and a negative in one bucket are uncertain, and
+    they count half.  The bucket edges are quantiles of each group's own
+    negatives, and a score equal to an edge has a bucket of its own, so heavy
+    ties are counted exactly and the other buckets hold too few of a group's
+    negatives to move its area further, however rare the positives are.
     """
     by = list(by)
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).select(*by, label, score)
-    bucketed = quantile_buckets(rows, score, num_buckets, rel_error=1.0 / (4 * num_buckets))
-    hist = bucketed.groupBy(*by, "_order_bucket").agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("bigint").alias("neg"),
+    depth = max(1, math.ceil(math.log2(1 / max_error)))
+    edges = 2**depth - 1
+    s = F.col(score).cast("double")
+    rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).select(
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], F.col(label).alias("_label"), s.alias("_score")
+    )
+    keys = [f"_by{i}" for i in range(len(by))]
+    quantiles = F.percentile_approx(
+        F.when(F.col("_label") == 0, F.col("_score")), [i / (edges + 1) for i in range(1, edges + 1)], 8 * (edges + 1)
+    )
+    cuts = checkpointed(
+        rows.groupBy(*[F.col(k).alias(f"{k}_") for k in keys]).agg(quantiles.alias("_edges"))
+    )
+    if cuts.count() <= MAX_BROADCAST_GROUPS:
+        cuts = F.broadcast(cuts)
+    same_group = reduce(lambda a, k: a & F.col(k).eqNullSafe(F.col(f"{k}_")), keys, F.lit(True))
+    # binary search for the number of edges below the score
+    below = F.aggregate(
+        F.array(*[F.lit(2**i) for i in reversed(range(depth))]), F.lit(0),
+        lambda found, step: found + F.when(F.get("_edges", found + step - 1) < F.col("_score"), step).otherwise(0),
+    )
+    hist = (
+        rows.join(cuts, same_group, "left").withColumn("_below", below)
+        .groupBy(*keys, "_below", F.coalesce(F.get("_edges", F.col("_below")) != F.col("_score"), F.lit(True)).alias("_inside"))
+        .agg(F.count_if(F.col("_label") == 1).alias("pos"), F.count_if(F.col("_label") == 0).alias("neg"))
     )
-    w = Window.partitionBy(*by).orderBy("_order_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    cum = hist.withColumn("before_neg", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    # the scores strictly between two edges come before the upper edge itself
+    w = Window.partitionBy(*keys).orderBy("_below", F.col("_inside").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("pos").cast("double") * (F.coalesce(F.sum("neg").over(w), F.lit(0)).cast("double") + F.col("neg") / F.lit(2.0))
     return (
-        cum.groupBy(*by)
-        .agg(
-            F.sum("pos").cast("bigint").alias("positives"),
-            F.sum("neg").cast("bigint").alias("negatives"),
-            F.sum(F.col("pos").cast("double") * (F.col("before_neg").cast("double") + F.col("neg") / F.lit(2.0))).alias("_wins"),
-        )
+        hist.withColumn("_wins", wins).groupBy(*keys)
+        .agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("_wins").alias("_wins"))
         .select(
-            *by, "positives", "negatives",
+            *[F.col(k).alias(c) for k, c in zip(keys, by)], "positives", "negatives",
             F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                    F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives").cast("double"))
                    ).alias("score_auc"),

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarebird.operators.caching import checkpointed
-from rarebird.operators.cleaning import valid_transactions
-from rarebird.operators.sampling import add_row_index, label_desc_order, undersample
+from rarebird.operators.caching import stored
+from rarebird.operators.cleaning import dedup_by_key, valid_condition, valid_transactions
+from rarebird.operators.sampling import add_row_index, label_desc_order, undersample_condition
 from rarebird.operators.ordered import buckets_for_rows
 from rarebird.operators.scaling import MINMAX, ZSCORE, apply_scaler, scaler_aggregates
 from rarebird.sources.tables import COMPONENTS
@@ -34,32 +34,31 @@ def valid_base(raw: DataFrame) -> DataFrame:
     return valid_transactions(raw).select("txn_id", "time", *COMPONENTS, "amount", "label")
 
 
-def prepare(raw: DataFrame, balance: bool = True, scaling: str = MINMAX) -> DataFrame:
-    """One prepared variant of raw transactions (statistics over the output rows)."""
-    return prepare_valid(valid_base(raw), balance, scaling)
+def balanced_records(raw: DataFrame) -> DataFrame:
+    """The valid records that balancing keeps, one per id.
 
+    The cut is found on ids and labels alone and applied to the raw rows
+    before they are de-duplicated: copies of a record share both, so only
+    the kept records are shuffled at full width.
+    """
+    ids = dedup_by_key(raw.where(valid_condition()).select("txn_id", "label"))
+    return valid_base(raw.where(undersample_condition(stored(ids, "transaction_labels"))))
 
-def prepare_valid(base: DataFrame, balance: bool = True, scaling: str = MINMAX) -> DataFrame:
-    """One prepared variant from already validated, de-duplicated records (see ``valid_base``).
 
-    Callers preparing several variants persist ``base`` once and derive
-    every variant from it, so the raw table is scanned and de-duplicated once.
-    """
-    kept = kept_rows(base, balance)
+def prepare(raw: DataFrame, balance: bool = True, scaling: str = MINMAX) -> DataFrame:
+    """One prepared variant of raw transactions (statistics over the output rows)."""
+    kept = kept_rows(raw, balance)
     n, stats = kept_statistics(kept, [scaling])
     return scale_numbered(number_kept(kept, n), stats[scaling], scaling)
 
 
-def kept_rows(base: DataFrame, balance: bool = True) -> DataFrame:
+def kept_rows(raw: DataFrame, balance: bool = True) -> DataFrame:
     """The rows a variant keeps: the balanced sample, or every valid record.
 
-    The balanced rows feed several passes (statistics, quantiles, cell
-    counts, numbering), so they are checkpointed once to the shared
-    checkpoint folder instead of re-running the sampling each time.
+    They feed several passes (statistics, quantiles, cell counts, numbering),
+    so they are stored once instead of being derived again for each.
     """
-    if not balance:
-        return base
-    return checkpointed(undersample(base))
+    return stored(balanced_records(raw) if balance else valid_base(raw), "kept_transactions")
 
 
 def kept_statistics(kept: DataFrame, scalings) -> tuple[int, dict]:
@@ -95,11 +94,5 @@ def scale_numbered(numbered: DataFrame, stats: DataFrame, scaling: str = MINMAX)
     return apply_scaler(numbered, stats, cols, scaling).select(*PREPARED_COLUMNS)
 
 
-def prepare_variant(base: DataFrame, code: int) -> DataFrame:
-    """Variant ``code`` from validated records (``valid_base``)."""
-    balance, scaling = VARIANTS[code]
-    return prepare_valid(base, balance, scaling)
-
-
 def with_variant(df: DataFrame, code: int) -> DataFrame:
     return df.select(F.lit(code).cast("int").alias("variant"), *df.columns)

@@ -11,7 +11,7 @@ numbering starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarebird.functions.hashing import stable_hash
@@ -49,12 +49,11 @@ def _kth_in_prefix(hashed: DataFrame, prefix: int, need: int, key: str) -> tuple
     return h, last
 
 
-def _up_to(h: int, last, key: str):
+def _up_to(h: int, last, key: str, salt: str) -> Column:
     """Rows whose (hash, key) is at most (h, last); all rows of hash h when ``last`` is None."""
-    same = F.col("_h") == F.lit(h)
-    if last is not None:
-        same = same & (F.col(key) <= F.lit(last))
-    return (F.col("_h") < F.lit(h)) | same
+    row_hash = stable_hash(salt, F.col(key))
+    kept = row_hash <= F.lit(h)
+    return kept if last is None else kept & ((row_hash < F.lit(h)) | (F.col(key) <= F.lit(last)))
 
 
 def smallest_by_hash(df: DataFrame, k: int, key: str = "txn_id", salt: str = SAMPLE_SALT) -> DataFrame:
@@ -77,24 +76,25 @@ def smallest_by_hash(df: DataFrame, k: int, key: str = "txn_id", salt: str = SAM
     )
     cut = cum.where(F.col("_upto") >= k).orderBy("_prefix").limit(1).collect()
     if not cut:
-        return hashed.drop("_h", "_prefix")
+        return df
     boundary = int(cut[0]["_prefix"])
     need = k - (int(cut[0]["_upto"]) - int(cut[0]["_c"]))
     h, last = _kth_in_prefix(hashed, boundary, need, key)
-    return hashed.where(_up_to(h, last, key)).drop("_h", "_prefix")
+    return df.where(_up_to(h, last, key, salt))
 
 
-def undersample(valid: DataFrame, key: str = "txn_id", label: str = "label",
-                salt: str = SAMPLE_SALT) -> DataFrame:
-    """Every row of the rarer class plus as many rows of the other, the smallest by hash.
+def undersample_condition(rows: DataFrame, key: str = "txn_id", label: str = "label",
+                          salt: str = SAMPLE_SALT) -> Column:
+    """The condition on (key, label) that balances ``rows``, which has one row per id and labels 0 or 1.
 
-    ``valid`` has one row per id and labels 0 or 1.  Both classes end with
-    min(p, q) rows.  One pass over the rows builds a (label, hash prefix)
-    histogram; a small window over it gives both class sizes and the prefix
-    where the larger class is cut, and a second histogram inside that prefix
-    the exact cut, so the result is a single filter over the rows.
+    It keeps the rarer class and as many rows of the other, the smallest by
+    hash.  One pass builds a (label, hash prefix) histogram; a small window
+    over it gives both class sizes and the prefix where the larger class is
+    cut, and a second histogram inside that prefix the exact cut.  Only the
+    two columns are read, so callers find the cut on narrow rows and apply
+    it to the full ones.
     """
-    hashed = valid.withColumn("_h", stable_hash(salt, F.col(key))).withColumn(
+    hashed = rows.select(key, label, stable_hash(salt, F.col(key)).alias("_h")).withColumn(
         "_prefix", F.shiftright(F.col("_h"), 32 - PREFIX_BITS)
     )
     hist = hashed.groupBy(label, "_prefix").agg(F.count(F.lit(1)).alias("_c"))
@@ -108,17 +108,27 @@ def undersample(valid: DataFrame, key: str = "txn_id", label: str = "label",
         .collect()
     )
     if not cut or cut[0]["_classes"] < 2:
-        return valid.limit(0)
+        return F.lit(False)
     totals = {r[label]: r["_total"] for r in cut}
     bigger = max(totals, key=lambda c: (totals[c], c))
     if totals[bigger] == min(totals.values()):
-        return valid
+        return F.lit(True)
     edge_row = next(r for r in cut if r[label] == bigger)
     boundary = int(edge_row["_prefix"])
     need = int(edge_row["_k"]) - (int(edge_row["_upto"]) - int(edge_row["_c"]))
     h, last = _kth_in_prefix(hashed.where(F.col(label) == bigger), boundary, need, key)
-    keep = (F.col(label) != F.lit(bigger)) | _up_to(h, last, key)
-    return hashed.where(keep).drop("_h", "_prefix")
+    return (F.col(label) != F.lit(bigger)) | _up_to(h, last, key, salt)
+
+
+def undersample(valid: DataFrame, key: str = "txn_id", label: str = "label",
+                salt: str = SAMPLE_SALT) -> DataFrame:
+    """Every row of the rarer class plus as many rows of the other, the smallest by hash.
+
+    ``valid`` has one row per id and labels 0 or 1.  Both classes end with
+    min(p, q) rows; the result is a single filter over the rows (see
+    ``undersample_condition``).
+    """
+    return valid.where(undersample_condition(valid, key, label, salt))
 
 
 def sample_exact(valid: DataFrame, k: int | None = None, key: str = "txn_id", label: str = "label",
@@ -183,6 +193,7 @@ __all__ = [
     "class_counts",
     "smallest_by_hash",
     "undersample",
+    "undersample_condition",
     "sample_exact",
     "sample_fraction_by_class",
     "add_row_index",

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rarebird.functions.events import event_date, event_time
 from rarebird.operators import cleaning, features, sampling, scaling, splitting
-from rarebird.operators.caching import cached, checkpointed
-from rarebird.operators.preparation import prepare_valid, valid_base
+from rarebird.operators.caching import stored
+from rarebird.operators.preparation import balanced_records, prepare
 from rarebird.session import work_dir
 from rarebird.sources.tables import COMPONENTS, card_txn, model_predictions
 
@@ -69,8 +69,11 @@ def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Components and amount standardised by mean and sample stdev."""
-    df = _distinct_txn(spark, base_dir).select(*RECORD_COLUMNS)
+    """Components and amount standardised by mean and sample stdev.
+
+    The de-duplicated records are stored once, for the statistics and the output.
+    """
+    df = stored(_distinct_txn(spark, base_dir).select(*RECORD_COLUMNS), "transactions")
     return scaling.standard_scale(df, [*COMPONENTS, "amount"])
 
 
@@ -118,9 +121,14 @@ def cv_fold_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_only_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Min-max statistics fitted on the training side only, applied to both sides."""
+    """Min-max statistics fitted on the training side only, applied to both sides.
+
+    Copies cannot change a minimum or maximum and lie on one side, so the
+    statistics come straight from the raw scan.
+    """
     split = splitting.train_test_split(_valid(spark, base_dir).select("txn_id", *COMPONENTS, "label"))
-    stats = scaling.fit_scaler(split.where(F.col("is_train")), COMPONENTS, scaling.MINMAX)
+    raw = card_txn(spark, base_dir).where(cleaning.valid_condition())
+    stats = scaling.fit_scaler(splitting.train_test_split(raw).where(F.col("is_train")), COMPONENTS, scaling.MINMAX)
     scaled = scaling.apply_scaler(split, stats, COMPONENTS, scaling.MINMAX)
     return scaled.select("txn_id", "is_train", *COMPONENTS, "label")
 
@@ -128,33 +136,33 @@ def train_only_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
 def sample_exact(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
     """Exactly k genuine transactions, the smallest by hash (default k: the fraud count).
 
-    The valid, de-duplicated records are checkpointed once: the fraud count,
-    both hash histograms and the final filter each read them.
+    The valid, de-duplicated records are stored once: the fraud count and
+    both hash histograms read only their ids and labels.
     """
-    return sampling.sample_exact(checkpointed(_valid(spark, base_dir).select(*RECORD_COLUMNS)), k)
+    return sampling.sample_exact(stored(_valid(spark, base_dir).select(*RECORD_COLUMNS), "valid_transactions"), k)
 
 
 def undersample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every transaction of the rarer class plus as many of the other.
 
-    The valid, de-duplicated records are checkpointed once: both hash
-    histograms and the final filter each read them.
+    The cut is found on ids and labels, so only the kept records are
+    de-duplicated at full width.
     """
-    return sampling.undersample(checkpointed(_valid(spark, base_dir).select(*RECORD_COLUMNS)))
+    return balanced_records(card_txn(spark, base_dir)).select(*RECORD_COLUMNS)
 
 
 def sample_fraction_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fraud plus genuine transactions kept with probability frauds / genuine."""
-    return sampling.sample_fraction_by_class(checkpointed(_valid(spark, base_dir).select(*RECORD_COLUMNS)))
+    return sampling.sample_fraction_by_class(stored(_valid(spark, base_dir).select(*RECORD_COLUMNS), "valid_transactions"))
 
 
 def add_row_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions numbered densely by label descending (nulls last), then id.
 
-    The de-duplicated records are checkpointed once: the row count, the
-    quantiles, the cell counts and the numbering each read them.
+    The de-duplicated records are stored once: the row count, the quantiles
+    and the cell counts read only the columns they need of them.
     """
-    return sampling.add_row_index(checkpointed(_distinct_txn(spark, base_dir)), sampling.label_desc_order(), id_col="id")
+    return sampling.add_row_index(stored(_distinct_txn(spark, base_dir), "transactions"), sampling.label_desc_order(), id_col="id")
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,9 +229,7 @@ def prepare_transactions(spark: SparkSession, base_dir: str, balance: bool = Tru
     out_dir = out_dir or work_dir(spark, "prepare_transactions")
     raw = card_txn(spark, base_dir)
     cleaning.quarantine(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    base = valid_base(raw)
-    with cached(base):
-        prepare_valid(base, balance, scaling_method).write.mode("overwrite").parquet(os.path.join(out_dir, "prepared"))
+    prepare(raw, balance, scaling_method).write.mode("overwrite").parquet(os.path.join(out_dir, "prepared"))
     result = spark.read.parquet(os.path.join(out_dir, "prepared"))
     scaling.range_audit(result, COMPONENTS).write.mode("overwrite").parquet(os.path.join(out_dir, "range_audit"))
     return result

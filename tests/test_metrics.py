@@ -70,11 +70,35 @@ def test_score_auc_equals_brute_force_with_ties_and_many_buckets(spark):
     for m in ["A", "B"]:
         want = _brute_auc([(s, l) for mm, s, l in data if mm == m])
         assert abs(got[m] - want) < 1e-12
-    approx = {r.model: r.score_auc for r in metrics.approx_score_auc(df, num_buckets=512).collect()}
+    approx = {r.model: r.score_auc for r in metrics.approx_score_auc(df).collect()}
     for m in ["A", "B"]:
         assert abs(approx[m] - got[m]) < 0.01
 
 
+def test_approximate_area_stays_close_with_rare_positives_and_heavy_ties(spark):
+    n = F.col("id")
+    noise = F.pmod(F.xxhash64("id"), F.lit(100_000)) / 100_000
+    cases = {
+        # 20 positives just above a score that half of the negatives share
+        "tied": (F.when(n < 20, 0.5000001).when(n % 2 == 0, 0.5).otherwise(noise * 0.4)),
+        # positives inside the densest part of the negatives
+        "dense": (F.when(n < 20, 0.01 + n / 1e6).otherwise(noise * noise * noise)),
+        # everything tied
+        "flat": F.lit(0.25) + n * 0,
+    }
+    rows = [
+        spark.range(40_000).select(F.lit(m).alias("model"), s.cast("double").alias("score"), (n < 20).cast("int").alias("label"))
+        for m, s in cases.items()
+    ]
+    df = rows[0].unionAll(rows[1]).unionAll(rows[2])
+    exact = {r.model: r.score_auc for r in metrics.score_auc(df).collect()}
+    approx = {r.model: r for r in metrics.approx_score_auc(df).collect()}
+    assert exact["tied"] == 1.0 and exact["flat"] == 0.5
+    for model, area in exact.items():
+        assert (approx[model].positives, approx[model].negatives) == (20, 39_980)
+        assert abs(approx[model].score_auc - area) < 0.01
+
+
 def test_score_auc_is_invariant_to_increasing_transforms(spark):
     rng = random.Random(3)
     data = [("M", rng.random(), rng.randint(0, 1)) for _ in range(300)]

@@ -82,3 +82,19 @@ def test_checker_flags_an_unpartitioned_window_over_rows(spark, sf001):
     assert _unreduced_single_partition_paths(_physical_plan(numbered))
     counted = rows.groupBy("label").count().withColumn("n", F.row_number().over(Window.orderBy("label")))
     assert _unreduced_single_partition_paths(_physical_plan(counted)) == []
+
+
+def test_balancing_cuts_before_it_shuffles_whole_records(spark, sf001):
+    from rarebird.operators.preparation import balanced_records
+
+    lines = _physical_plan(balanced_records(spark.read.parquet(os.path.join(sf001, "card_txn.parquet"))))
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(exchanges) == 1
+    assert any("Filter" in line and "md5" in line for line in lines[exchanges[0]:])
+
+
+def test_train_only_scaling_shuffles_the_records_once(spark, sf001):
+    from rarebird.plans.transactions import train_only_scaling
+
+    lines = _physical_plan(train_only_scaling(spark, sf001))
+    assert len([line for line in lines if "Exchange hashpartitioning" in line]) == 1
