@@ -2,7 +2,8 @@
 
 A line is boilerplate on a site when the pages of the site that contain it,
 divided by all pages of the site, exceed a ratio.  The same line may stay on
-another site where it is rare.
+another site where it is rare.  Copies of a page count as one page: their lines
+come from copying the page, and taking them out would leave no copy whole.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ def boilerplate_lines(docs: DataFrame, site: str, max_ratio: float, min_pages: i
     whatever its size, so the lists stay short.
     """
     per_page = docs.select(
-        F.col(site).alias("_site"), F.array_distinct(F.transform(F.split("text", "\n"), _key)).alias("_keys")
-    )
+        F.col(site).alias("_site"),
+        F.xxhash64("text").alias("_page"),
+        F.array_distinct(F.transform(F.split("text", "\n"), _key)).alias("_keys"),
+    ).dropDuplicates(["_site", "_page"])
     # one row of a null key per page counts the pages in the same aggregation
     counts = (
         per_page.select("_site", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce("_keys", F.array().cast("array<long>")))).alias("_key"))
@@ -44,15 +47,17 @@ def boilerplate_lines(docs: DataFrame, site: str, max_ratio: float, min_pages: i
     )
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and n_lines and n_dropped added.
 
     ``site`` names the column that holds a page's host or source; a null site is
     a site of its own.  Lines are compared without leading and trailing spaces;
-    blank lines always stay, and a line on fewer than ``min_pages`` pages of a
-    site is never dropped, so small sites and single repeats are left alone.
-    A line counts once per page however often the page repeats it.  A null text
-    stays null with 0 lines.  An empty table gives an empty result.
+    blank lines always stay.  The ratio decides on sites of every size;
+    ``min_pages`` only keeps lines of a single page or a pair of pages, which
+    are a large part of a site of a few pages.  A line counts once per page
+    however often the page repeats it, and pages of a site with equal texts
+    count once.  A null text stays null with 0 lines.  An empty table gives an
+    empty result.
     """
     docs = docs.drop(*RESULT)
     found = written(boilerplate_lines(docs, site, max_ratio, min_pages), "line-boilerplate")
