@@ -47,17 +47,19 @@ def boilerplate_lines(docs: DataFrame, site: str, max_ratio: float, min_pages: i
     )
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and n_lines and n_dropped added.
 
     ``site`` names the column that holds a page's host or source; a null site is
     a site of its own.  Lines are compared without leading and trailing spaces;
-    blank lines always stay.  The ratio decides on sites of every size;
-    ``min_pages`` only keeps lines of a single page or a pair of pages, which
-    are a large part of a site of a few pages.  A line counts once per page
-    however often the page repeats it, and pages of a site with equal texts
-    count once.  A null text stays null with 0 lines.  An empty table gives an
-    empty result.
+    blank lines always stay.  Sites put menus and notices on the pages of a
+    section as well as on all pages, and a section can be a few hundredths of a
+    site; text written for one page is not found word for word on one page in a
+    hundred.  So the ratio is 0.01, whatever the size of a site; ``min_pages``
+    only keeps lines of a single page or a pair of pages, which exceed it on a
+    small site.  A line counts once per page however often the page repeats it,
+    and pages of a site with equal texts count once.  A null text stays null
+    with 0 lines.  An empty table gives an empty result.
     """
     docs = docs.drop(*RESULT)
     found = written(boilerplate_lines(docs, site, max_ratio, min_pages), "line-boilerplate")

@@ -70,7 +70,7 @@ def test_lines_common_on_a_site_go(spark, odd_docs, no_docs):
             counts[site, line.strip(" ")].add(k)
 
     def clean(text, site):
-        common = lambda x: x and len(counts[site, x]) >= 3 and len(counts[site, x]) > 0.1 * pages[site]
+        common = lambda x: x and len(counts[site, x]) >= 3 and len(counts[site, x]) > 0.01 * pages[site]
         return None if text is None else "\n".join(x for x in text.split("\n") if not common(x.strip(" ")))
 
     got = {r["doc_id"]: r["text"] for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
@@ -86,6 +86,15 @@ def test_small_sites_lose_their_menus_but_not_copied_pages(spark):
     assert got == {k: t.removeprefix("menu\n") for k, t in enumerate(pages)}
 
 
+@pytest.mark.parametrize("size", [500, 3000])
+def test_lines_of_more_than_a_hundredth_of_a_site_go(spark, size):
+    most = size // 100
+    pages = [f"story {k}" + "\nsection menu" * (k <= most) + "\nsaying" * (k < most) for k in range(size)]
+    docs = spark.createDataFrame([(k, t, "site") for k, t in enumerate(pages)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate(docs).collect()}
+    assert got == {k: t.replace("\nsection menu", "") for k, t in enumerate(pages)}
+
+
 @pytest.mark.parametrize("share", [1.5, 0.5, 2.5])
 def test_sources_come_near_their_targets(spark, share):
     rng = random.Random(4)
