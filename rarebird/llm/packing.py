@@ -2,16 +2,19 @@
 
 Pieces of equal length are interchangeable, so the search works on the number
 of pieces of each length, at most as many numbers as a sequence has tokens
-however large the corpus is.  Bin completion takes the largest piece left,
-looks for the best undominated filling of the room beside it and repeats it as
-often as the counts allow.  Spark then deals the pieces to the places found.
+however large the corpus is.  Bin completion takes the largest piece left and
+branches over the undominated fillings of the room beside it, the best fit
+first, and over how often to repeat them.  Spark then deals the pieces to the
+places found.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,82 +28,141 @@ from rarebird.llm.tokenizing import encoder
 Filling = dict[int, int]
 #: Pieces that share one window partition, on average.
 GROUP = 4096
+#: Steps in search of the next filling before other branches get a turn.
+PAUSE = 5000
 
 
-def fillings(counts: dict[int, int], room: int, most: int) -> list[Filling]:
-    """Up to ``most`` undominated fillings of ``room``: as full as any can be, large pieces first.
+def with_pieces(sums: int, length: int, n: int) -> int:
+    """Sums, one bit each, that ``sums`` and up to ``n`` more pieces of a length can make."""
+    step = 1
+    while n > 0:
+        step = min(step, n)
+        sums |= sums << (length * step)
+        n -= step
+        step *= 2
+    return sums
 
-    A filling with more waste, or with small pieces where one large piece has
-    their total length, is dominated: swapping never needs more sequences.
+
+def fillings(counts: dict[int, int], room: int) -> Iterator[Filling | None]:
+    """All undominated fillings of ``room``: the fullest first, and of these large pieces first.
+
+    A filling is dominated when a piece left out fits in the place of some of
+    its pieces, or of none, and is at least as long as they are together:
+    swapping them never needs more sequences (Martello and Toth).  A fuller
+    filling alone does not dominate: one piece of 399 stands beside two of 205.
+    None comes after every ``PAUSE`` steps, so that the caller can look elsewhere.
     """
     lengths = sorted(x for x in counts if x <= room and counts[x])
     within = (1 << (room + 1)) - 1
     sums = [1]  # bit s of sums[i]: pieces of the first i lengths can add up to s
     for x in lengths:
-        reach, left, step = sums[-1], min(counts[x], room // x), 1
-        while left:
-            step = min(step, left)
-            reach |= (reach << (x * step)) & within
-            left -= step
-            step *= 2
-        sums.append(reach)
-    found: list[Filling] = []
-
-    def fill(i: int, total: int, chosen: Filling) -> None:
+        sums.append(with_pieces(sums[-1], x, min(counts[x], room // x)) & within)
+    steps = 0
+
+    def fill(i: int, total: int, chosen: Filling, made: int, out: int) -> Iterator[Filling | None]:
+        # made: sums of chosen pieces; out: lengths from i on of which a piece is left out
+        nonlocal steps
         if total == 0:
-            found.append(dict(chosen))
+            if all(chosen.get(x, 0) == counts[x] for x in short):
+                yield dict(chosen)
             return
-        while i and len(found) < most:
+        while i and sums[i] >> total & 1:
             i -= 1
             x = lengths[i]
             for k in range(min(counts[x], total // x), 0, -1):
+                steps += 1
+                if steps % PAUSE == 0:
+                    yield None
                 if sums[i] >> (total - k * x) & 1:
-                    fill(i, total - k * x, chosen | {x: k})
-                    if len(found) >= most:
-                        return
+                    new = with_pieces(made << x, x, k - 1)
+                    # one bit for every length that could take the place of pieces with a new sum
+                    if not with_pieces(new, 1, waste) & out:
+                        left_out = out | (counts[x] > k) << x
+                        yield from fill(i, total - k * x, chosen | {x: k}, made | new, left_out)
+            out |= 1 << x
+
+    for total in range(sums[-1].bit_length() - 1, -1, -1):
+        waste = room - total
+        short = [x for x in lengths[:waste] if x <= waste]  # none of these may be left out
+        if sum(x * counts[x] for x in short) > total:
+            return
+        if sums[-1] >> total & 1:
+            yield from fill(len(lengths), total, {}, 1, 0)
 
-    fill(len(lengths), sums[-1].bit_length() - 1, {})
-    return found
+
+def choices(left: dict[int, int], capacity: int) -> Iterator[tuple[Filling, int] | None]:
+    """Undominated sequences with the largest piece left, and how often to repeat each.
+
+    Each comes as often as the counts allow and later half as often, down to
+    once, so that any number of repeats can be put together.
+    """
+    largest = max(left)
+    found: list[tuple[Filling, int]] = []
+    for filling in fillings(left | {largest: left[largest] - 1}, capacity - largest):
+        if filling is None:
+            yield None
+            continue
+        filling[largest] = filling.get(largest, 0) + 1
+        found.append((filling, min(left[x] // k for x, k in filling.items())))
+        yield from reversed(found)
+        found = [(f, times // 2) for f, times in found if times > 1]
+    while found:
+        yield from reversed(found)
+        found = [(f, times // 2) for f, times in found if times > 1]
 
 
 def complete_bins(counts: dict[int, int], capacity: int, most_nodes: int = 3000) -> list[tuple[Filling, int]]:
     """Fillings and how many sequences get each, covering ``counts`` (pieces by length).
 
-    Depth-first branch and bound.  The first descent always takes the best fit
-    and gives the first incumbent; a branch is cut when its sequences plus the
-    bound for what is left (its tokens spread without waste, or the pieces over
-    half a sequence) reach the incumbent.  The search ends at the first proven
-    optimum or after ``most_nodes`` nodes with the best found.
+    Branch and bound over all undominated fillings.  The first descent always
+    takes the best fit and gives the first incumbent; then come the descents
+    that differ from it in one choice, in two, and so on, so that an early
+    choice is revised as soon as a late one.  A branch is cut when its sequences
+    plus the bound for what is left (its tokens spread without waste, or the
+    pieces over half a sequence) reach the incumbent.  The search ends at the
+    first proven optimum or after ``most_nodes`` nodes with the best found.
     """
 
     def bound(left: dict[int, int]) -> int:
         return max(-(-sum(x * n for x, n in left.items()) // capacity), sum(n for x, n in left.items() if 2 * x > capacity))
 
-    best: list[tuple[Filling, int]] = []
-    best_size, least, nodes = math.inf, bound(counts), 0
-    # a node: what is left, sequences used, and the fillings so far as a linked list
-    open_nodes: list[tuple[dict[int, int], int, tuple | None]] = [({x: n for x, n in counts.items() if n}, 0, None)]
+    start = {x: n for x, n in counts.items() if n}
+    best: tuple | None = None
+    best_size, least, nodes = math.inf if start else 0, bound(start), 0
+    reached: dict[int, int] = {}  # fewest sequences after which the same pieces were left
+    # a node: choices passed over, depth, a number, choices tried, what is left,
+    # sequences used, their bound, the fillings so far as a linked list, and the choices to come
+    open_nodes: list[tuple] = [(0, 0, 0, 0, start, 0, least, None, None)]
     while open_nodes and best_size > least and (nodes < most_nodes or best_size == math.inf):
-        left, used, chain = open_nodes.pop()
-        if used + bound(left) >= best_size:
+        passed, depth, _, tried, left, used, lower, chain, options = heapq.heappop(open_nodes)
+        if lower >= best_size:
             continue
-        if not left:
-            best_size, best = used, []
-            while chain:
-                best.append(chain[0])
-                chain = chain[1]
+        options = options or islice(choices(left, capacity), tried, None)
+        choice = next(options, ())
+        if choice == ():
             continue
         nodes += 1
-        largest = max(left)
-        rest = left | {largest: left[largest] - 1}
-        branches = []
-        for filling in fillings(rest, capacity - largest, 2):
-            filling[largest] = filling.get(largest, 0) + 1
-            times = min(left[x] // k for x, k in filling.items())
-            after = {x: n for x in left if (n := left[x] - times * filling.get(x, 0))}
-            branches.append((after, used + times, ((filling, times), chain)))
-        open_nodes += reversed(branches)
-    return best
+        # most nodes are never tried again: their choices are not kept but found anew
+        again = options if tried else None
+        heapq.heappush(open_nodes, (passed + 1, depth, 2 * nodes, tried + 1, left, used, lower, chain, again))
+        if choice is None:
+            continue
+        filling, times = choice
+        after = {x: n for x in left if (n := left[x] - times * filling.get(x, 0))}
+        size, same = used + times, hash(frozenset(after.items()))
+        lower = size + bound(after)
+        if lower >= best_size or size >= reached.get(same, math.inf):
+            continue
+        reached[same] = size
+        if after:
+            heapq.heappush(open_nodes, (passed, depth - 1, 2 * nodes + 1, 0, after, size, lower, (choice, chain), None))
+        else:
+            best_size, best = size, (choice, chain)
+    found = []
+    while best:
+        found.append(best[0])
+        best = best[1]
+    return found
 
 
 def cut_texts(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:

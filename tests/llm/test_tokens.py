@@ -92,6 +92,13 @@ def test_bins_hold_every_piece_and_few_are_needed(seed):
     assert sum(times for _, times in bins) <= len(room)
 
 
+@pytest.mark.parametrize("n", [1, 1000])
+def test_a_less_full_sequence_can_save_others(n):
+    """614 + 399 leaves 11 free, and only then do the other pieces fit in two sequences."""
+    counts = {614: n, 450: n, 440: n, 399: n, 379: n, 369: n, 205: 2 * n}
+    assert sum(times for _, times in complete_bins(counts, 1024)) == 3 * n
+
+
 def test_packing_of_odd_rows(odd_docs, no_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
