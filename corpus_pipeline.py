@@ -21,8 +21,8 @@ from rarebird.llm.staging import written
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: texts with letters."""
-    return identify_language(docs).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Documents whose language can be told: texts with letters, also when no labels say which language it is."""
+    return identify_language(docs).filter(~F.col("lang_pred").eqNullSafe(UNDETERMINED)).select(docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

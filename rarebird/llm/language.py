@@ -52,10 +52,10 @@ class LanguageModel:
             present[row], size[row] = found[self.columns], max(1, found.sum())
         return present @ self.landmarks / np.sqrt(size)
 
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str]) -> list[tuple[str | None, float]]:
         """(language, score) of each text; the score is the regression's output brought from -1..1 to 0..1."""
         if not self.languages:
-            return [(UNDETERMINED, 0.0)] * len(texts)
+            return [(None if any(map(str.isalpha, t)) else UNDETERMINED, 0.0) for t in texts]
         output = self.kernel(texts) @ self.weights
         best = output.argmax(axis=1)
         score = np.clip((output[np.arange(len(texts)), best] + 1) / 2, 0, 1)
@@ -96,8 +96,9 @@ def identify_language(docs: DataFrame, per_language: int = 500) -> DataFrame:
     The model is fitted on about ``per_language`` documents of each language at
     most, never on held-out ones; it reads nothing but the whole text.
     lang_pred is one of the languages learned, or ``und`` with score 0 for a
-    null text, one without letters, or when nothing could be learned.  Input
-    columns named like results are replaced.  An empty table gives an empty result.
+    null text or one without letters.  When no language could be learned, texts
+    with letters have a null lang_pred and score 0.  Input columns named like
+    results are replaced.  An empty table gives an empty result.
     """
     model = fit_language_model(training_sample(docs, "lang", per_language))
     docs = docs.drop(*RESULT)
