@@ -51,8 +51,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, max
         F.col("budget") - F.coalesce(F.sum("cap").over(ahead.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     ) / F.sum("weight").over(ahead.rowsBetween(0, Window.unboundedFollowing))
     return (
-        ranked.withColumn("level", level)
-        .withColumn("level", F.min(F.when(F.col("full_at") >= F.col("level"), F.struct("full_at", "level"))).over(everything)["level"])
+        ranked.withColumn("level", level).withColumn("turn", F.row_number().over(ahead))
+        .withColumn("level", F.min(F.when(F.col("full_at") >= F.col("level"), F.struct("turn", "level"))).over(everything)["level"])
         .select("source", "source_size", F.least("cap", F.coalesce(F.col("weight") * F.col("level"), F.col("cap"))).alias("target"))
     )
 

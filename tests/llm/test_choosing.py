@@ -123,6 +123,12 @@ def test_sources_come_near_their_targets(spark, share):
     assert len(got) == len(rows) and all(abs(taken[s] - target[s]) <= 130 for s in order)
 
 
+def test_sources_that_fill_at_the_same_level_share_the_budget(spark):
+    rows = [(k, source, "w " * 10) for k, source in enumerate("a" * 30 + "b" * 10 + "c" * 20)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r["source"]: r["target"] for r in got} == pytest.approx({"a": 450, "b": 150, "c": 300})
+
+
 def test_mixing_odd_rows(odd_docs, no_docs):
     once = {r["doc_id"]: r["taken"] for r in mix_sources(odd_docs).collect()}
     assert once == {r["doc_id"]: r["taken"] for r in mix_sources(odd_docs.repartition(5)).collect()}
