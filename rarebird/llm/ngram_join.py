@@ -159,8 +159,8 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
     all links: documents already connected are not compared with each other.
     A text of fewer words has its whole sequence as its one shingle; null texts
     and texts without words have an empty set and link with nothing.  Rows
-    without a doc_id link with nothing and have a null component.  Rows that repeat a doc_id count as one
-    document; if their texts differ, any of them may stand for it.  An empty
+    without a doc_id link with nothing and have a null component.  Rows that
+    repeat a doc_id count as one document; if their texts differ, any of them may stand for it.  An empty
     table gives an empty result.
     """
     docs = docs.drop(*RESULT)
