@@ -2,8 +2,9 @@
 
 Families are Spark ML estimators looked up by code, so any subset (GBT
 included) can be swept or refitted by name.  Defaults: trees with at least
-one row per node and no minimum gain; linear
-models with a fitted intercept, tolerance 1e-6 and **no** feature
+one row per node and no minimum gain; every tree of a forest grows on its own
+sample of the training rows, as large as they are and drawn with replacement;
+linear models have a fitted intercept, tolerance 1e-6 and **no** feature
 standardisation (Spark's default would standardise).
 """
 
@@ -50,7 +51,7 @@ _LINEAR = {"tol": 1e-6, "fitIntercept": True, "standardization": False}
 #: Estimator of each family and the settings it has unless the caller gives others.
 ESTIMATORS = {
     "DT": (DecisionTreeClassifier, _TREE | {"maxMemoryInMB": 256, "cacheNodeIds": False, "checkpointInterval": 10}),
-    "RF": (RandomForestClassifier, _TREE | {"featureSubsetStrategy": "auto", "subsamplingRate": 1.0, "bootstrap": False}),
+    "RF": (RandomForestClassifier, _TREE | {"featureSubsetStrategy": "auto", "subsamplingRate": 1.0, "bootstrap": True}),
     "GBT": (GBTClassifier, _TREE | {
         "lossType": "logistic", "stepSize": 0.1, "subsamplingRate": 1.0, "featureSubsetStrategy": "all",
     }),

@@ -61,7 +61,7 @@ def decision_tree(spark: SparkSession, base_dir: str, impurity: str = "gini", ma
 
 def random_forest(spark: SparkSession, base_dir: str, impurity: str = "gini", max_depth: int = 5,
                   max_bins: int = 32, num_trees: int = 100) -> DataFrame:
-    """A random forest (every tree sees all rows, fixed seed) predicting the test rows."""
+    """A random forest (every tree grown on its own bootstrap sample, fixed seed) predicting the test rows."""
     return _fit_and_predict(spark, base_dir, "RF", {"impurity": impurity, "maxDepth": max_depth,
                                                     "maxBins": max_bins, "numTrees": num_trees})
 

@@ -1,7 +1,7 @@
 """Schemas and readers of the fraud tables.
 
-``card_txn`` holds raw card transactions, ``model_predictions`` the rows
-scored by fitted models, ``experiment_runs`` one row per sweep and
+``card_txn`` holds raw card transactions, ``txn_card`` the card that made
+each, ``model_predictions`` the rows scored by fitted models, ``experiment_runs`` one row per sweep and
 ``trial_log`` one row per logged trial.  Readers take the folder holding the
 Parquet tables; Catalyst prunes columns and pushes filters into each scan.
 """
@@ -27,6 +27,8 @@ CARD_TXN_SCHEMA = T.StructType(
     ]
 )
 
+TXN_CARD_SCHEMA = T.StructType([T.StructField("txn_id", T.LongType()), T.StructField("card_id", T.LongType())])
+
 MODEL_PREDICTIONS_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -73,6 +75,7 @@ TRIAL_LOG_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "card_txn": CARD_TXN_SCHEMA,
+    "txn_card": TXN_CARD_SCHEMA,
     "model_predictions": MODEL_PREDICTIONS_SCHEMA,
     "experiment_runs": EXPERIMENT_RUNS_SCHEMA,
     "trial_log": TRIAL_LOG_SCHEMA,
@@ -92,6 +95,10 @@ def card_txn(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "card_txn")
 
 
+def txn_card(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "txn_card")
+
+
 def model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "model_predictions")
 

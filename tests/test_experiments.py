@@ -56,3 +56,12 @@ def test_experiment_logs_by_family_and_writes_reports(spark, data_dir, scratch):
     runs = spark.read.parquet(os.path.join(out, "experiment_runs")).collect()
     assert len(runs) == 1 and runs[0].ended_at is not None and runs[0].families == ["DT"] and runs[0].multiplier == 2
 
+
+
+def test_resume_without_a_stopped_run_returns_no_rows(spark, data_dir, scratch):
+    base = os.path.join(scratch, "all_ended")
+    # a made-up run that ended although a trial is missing from its log
+    run = (7, 1, 1, 1234, ["DT"], datetime(2026, 4, 1), datetime(2026, 4, 2), "tester", "host", "made up for the test")
+    spark.createDataFrame([run], EXPERIMENT_RUNS_SCHEMA).write.parquet(os.path.join(base, "experiment_runs.parquet"))
+    got = experiments.resume_grid_search(spark, base, out_dir=os.path.join(scratch, "all_ended_out"))
+    assert got.count() == 0 and got.columns[:4] == ["run_id", "family", "version", "repeat"]

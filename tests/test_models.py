@@ -110,3 +110,15 @@ def test_feature_weights_sum_to_one_and_find_the_planted_signal(spark):
         assert len(w) == 28 and abs(sum(w) - 1.0) < 1e-9 and min(w) >= 0.0, family
         top = max(range(28), key=lambda i: w[i])
         assert top in (0, 1, 2), family
+
+
+def test_forest_trees_grow_on_bootstrap_samples(spark):
+    # some labels are flipped, so that no single split is best for every sample
+    flipped = F.when(F.col("txn_id") % 7 == 0, 1 - F.col("label")).otherwise(F.col("label"))
+    data = assemble_features(_planted(spark).withColumn("label", flipped)).coalesce(1)
+    model = models.fit("RF", data, {"numTrees": 5, "maxDepth": 3, "featureSubsetStrategy": "all"})
+    assert model.getBootstrap() and model.getSubsamplingRate() == 1.0
+    # with all features allowed at every node, only different samples can make the trees differ
+    assert len({t.toDebugString.split("\n", 1)[1] for t in model.trees}) > 1
+    again = models.fit("RF", data, {"numTrees": 5, "maxDepth": 3, "featureSubsetStrategy": "all"})
+    assert again.toDebugString.split("\n", 1)[1] == model.toDebugString.split("\n", 1)[1]
