@@ -9,12 +9,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rarebird.llm.decontamination import find_benchmark_passages
+from rarebird.llm.fill_middle import fill_in_middle, restored_text
 from rarebird.llm.language import identify_language
 from rarebird.llm.line_dedup import drop_boilerplate
 from rarebird.llm.mixing import mix_sources
 from rarebird.llm.ngram_join import near_duplicate_documents
 from rarebird.llm.packing import pack_documents
+from rarebird.llm.source_audit import source_divergence
 from rarebird.llm.token_counts import count_tokens
 from rarebird.llm.token_files import token_file_index
 from rarebird.llm.toxicity import score_toxicity
@@ -82,3 +86,26 @@ def best_fit_packing(spark: SparkSession, base_dir: str, tokenizers: str | None
 def vector_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 best matches of every 20th vector: query_id, rank, vec_id and score."""
     return top_inner_products(_table(spark, base_dir, "embeddings"))
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per language and source: how far the other sources are, and the ten terms that set it apart."""
+    return source_divergence(_table(spark, base_dir, "documents"))
+
+
+def fill_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: doc_id, n, form, prefix_chars, middle_chars and the hashes of its new and its restored text."""
+    made = fill_in_middle(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: doc_id, n_words, n_hit, n_items, items_sha256 and contaminated."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return find_benchmark_passages(docs, _table(spark, base_dir, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
