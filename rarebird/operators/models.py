@@ -22,6 +22,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarebird.functions.rates import confusion_counts
+
 SEED = 1234
 
 # Parameter types of each family's grid axes (values are logged as text).
@@ -94,6 +96,18 @@ def score(model, df: DataFrame, family: str, key: str = "txn_id", label: str = "
     )
 
 
+def count_outcomes(fitted: list, df: DataFrame, label: str = "label") -> list[tuple[int, int, int, int]]:
+    """(tp, fp, fn, tn) of each fitted model over the same rows, all counted in one pass."""
+    counts = []
+    for k, model in enumerate(fitted):
+        model = model.copy().setPredictionCol(f"prediction_{k}").setRawPredictionCol("")
+        if model.hasParam("probabilityCol"):
+            model = model.setProbabilityCol("")
+        df = model.transform(df)
+        counts.append(F.struct(*confusion_counts(F.col(label), F.col(f"prediction_{k}"))))
+    return [tuple(cells) for cells in df.agg(*counts).first()] if fitted else []
+
+
 def feature_weights(model, family: str) -> list[float]:
     """Each feature's share of what a fitted model relies on; shares sum to 1 (all 0 when none is used).
 

@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 
 from rarebird.operators.caching import stored
 from rarebird.operators.cleaning import dedup_by_key, valid_condition, valid_transactions
-from rarebird.operators.sampling import add_row_index, label_desc_order, undersample_condition
+from rarebird.operators.features import assemble_features
+from rarebird.operators.sampling import add_row_index, label_desc_order, undersample, undersample_condition
 from rarebird.operators.ordered import buckets_for_rows
-from rarebird.operators.scaling import MINMAX, ZSCORE, apply_scaler, scaler_aggregates
+from rarebird.operators.scaling import MINMAX, ZSCORE, apply_scaler, fit_scaler, scaler_aggregates
 from rarebird.sources.tables import COMPONENTS
 
 PREPARED_COLUMNS = ["id", "txn_id", "time", *COMPONENTS, "amount", "label"]
@@ -94,5 +95,18 @@ def scale_numbered(numbered: DataFrame, stats: DataFrame, scaling: str = MINMAX)
     return apply_scaler(numbered, stats, cols, scaling).select(*PREPARED_COLUMNS)
 
 
+def training_fitted_sides(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Assembled (train, test) rows, balanced and min-max scaled by what the training side alone shows.
+
+    Both hold valid transactions, one per id.  Training rows are undersampled;
+    test rows stay as they are but for the scaling, whose two numbers per
+    component come to the driver as one row.
+    """
+    balanced = undersample(train)
+    fitted = fit_scaler(balanced, COMPONENTS, MINMAX)
+    stats = train.sparkSession.createDataFrame([fitted.first()], fitted.schema)
+    return tuple(assemble_features(apply_scaler(side, stats, COMPONENTS, MINMAX)) for side in (balanced, test))
+
+
 def with_variant(df: DataFrame, code: int) -> DataFrame:
     return df.select(F.lit(code).cast("int").alias("variant"), *df.columns)
