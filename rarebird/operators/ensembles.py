@@ -197,3 +197,35 @@ def pairwise_agreement(df: DataFrame, models, model="model", key="txn_id", label
         "model_a", "model_b", "common", "agree", "both_fraud",
         F.when(F.col("common") > 0, F.col("agree").cast("double") / F.col("common").cast("double")).alias("agreement"),
     )
+
+
+def agreement_by_band(df: DataFrame, amounts: DataFrame, starts=(0, 10, 100, 1000, 10_000), key: str = "txn_id") -> DataFrame:
+    """``pairwise_agreement`` by the amount of the transactions, and which model is right where two differ.
+
+    A transaction belongs to the band with the greatest start not above its
+    amount, or to the first one; the band is null without a known amount.
+    ``amounts`` has one row per id.  Transactions are reduced to counts per
+    band and pattern of rows before models are paired.
+    """
+    models = present_models(df)
+    bit = F.create_map(*[x for i, m in enumerate(models) for x in (F.lit(m), F.lit(1 << i).cast("bigint"))])
+    bits = lambda says: F.sum(F.when(says, bit[F.col("model")]).otherwise(F.lit(0).cast("bigint")))
+    single = df.select("model", key, "label", "prediction").distinct().groupBy(key, "model").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("label").alias("label"), F.max("prediction").alias("prediction")).where("rows = 1")
+    per_id = single.groupBy(key).agg(bits(F.lit(True)).alias("present"), bits(F.col("prediction") == 1).alias("fraud"),
+                                     bits(F.col("label") == 1).alias("truth"))
+    first, *others = sorted(starts)
+    band = F.when(F.col("amount").isNotNull(), F.greatest(F.lit(first), *[F.when(F.col("amount") >= s, F.lit(s)) for s in others]))
+    patterns = per_id.join(amounts.select(key, "amount"), key, "left").groupBy(band.cast("int").alias("amount_from"), "present", "fraud", "truth").agg(
+        F.count(F.lit(1)).alias("ids"))
+    pairs = F.inline(F.array(*[F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.lit(i).alias("a"), F.lit(j).alias("b"))
+                               for (i, a), (j, b) in combinations(list(enumerate(models)), 2)]))
+    of = lambda column, model: F.col(column).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(model))) != 0
+    agree = of("fraud", "a") == of("fraud", "b")
+    right = lambda model: ~agree & (of("truth", "a") == of("truth", "b")) & (of("fraud", model) == of("truth", model))
+    count = lambda cond: F.sum(F.when(cond, F.col("ids")).otherwise(F.lit(0).cast("bigint")))
+    return (
+        patterns.select("*", pairs).where(of("present", "a") & of("present", "b")).groupBy("model_a", "model_b", "amount_from")
+        .agg(F.sum("ids").alias("common"), count(agree).alias("agree"), count(right("a")).alias("a_right"), count(right("b")).alias("b_right"))
+        .select("model_a", "model_b", "amount_from", "common", "agree", (F.col("agree") / F.col("common")).alias("agreement"), "a_right", "b_right")
+    )

@@ -1,4 +1,4 @@
-"""What a card was used for before each of its transactions.
+"""What cards were used for: before each transaction, and before they were misused.
 
 Transactions of one second don't count for each other, so a card's uses are
 first summed per second.  A card then has at most as many rows as its history
@@ -8,9 +8,13 @@ fleet card stay small.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarebird.functions.events import event_time
+from rarebird.operators.caching import checkpointed
 from rarebird.operators.cleaning import dedup_by_key
 
 HOUR, DAY = 3_600, 86_400
@@ -61,3 +65,52 @@ def card_history(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     mean = F.try_divide(F.nullif("_cents", F.lit(0)) / 100.0, F.col("_amounts"))
     return rows.join(seconds, ["card_id", "time"], "left").select(
         "txn_id", "card_id", "time", *HISTORY_COLUMNS[:4], (F.col("amount") / mean).alias("amount_ratio"))
+
+
+def first_uses(transactions: DataFrame, cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """((merchant_id, card_id, first_use), (card_id, last_fraud)) from raw transactions and their cards.
+
+    Frauds are transactions with label 1, uses all others.  A use is followed
+    by misuse exactly when it is earlier than the card's last fraud, so the
+    first use at a merchant tells for all of them.
+    """
+    rows = with_cards(transactions.select("txn_id", "merchant_id", "time", "label"), cards.where("card_id is not null"), "inner")
+    fraud = F.coalesce(F.col("label") == 1, F.lit(False))
+    uses = rows.where(~fraud).groupBy("merchant_id", "card_id").agg(F.min("time").alias("first_use"))
+    return uses, rows.where(fraud).groupBy("card_id").agg(F.max("time").alias("last_fraud"))
+
+
+def compromised_merchants(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per merchant: cards used there, those misused later anywhere, their share, and its lift over all merchants' share.
+
+    ``all_cards`` and ``all_misused`` are the same counts over all merchants together.
+    """
+    uses, frauds = first_uses(transactions, cards)
+    uses = uses.join(frauds, "card_id", "left").withColumn("misused", F.coalesce(F.col("first_use") < F.col("last_fraud"), F.lit(False)))
+    uses = checkpointed(uses.select("merchant_id", "card_id", "misused"))
+    overall = uses.groupBy("card_id").agg(F.max("misused").alias("misused")).agg(
+        F.count(F.lit(1)).alias("all_cards"), F.count_if("misused").alias("all_misused"))
+    share = F.col("misused_later") / F.col("cards")
+    return (
+        uses.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("cards"), F.count_if("misused").alias("misused_later"))
+        .crossJoin(F.broadcast(overall))
+        .withColumn("share", share)
+        .withColumn("lift", F.try_divide(share, F.col("all_misused") / F.col("all_cards")))
+    )
+
+
+def cards_to_replace(transactions: DataFrame, cards: DataFrame, least_misused: int = 3, least_lift: int | Decimal = 2) -> DataFrame:
+    """Cards without a fraud that were used at a suspect merchant, with the most suspect one and the first such use.
+
+    A merchant is suspect when at least ``least_misused`` of its cards were
+    misused later and its lift reaches ``least_lift``, compared without rounding.
+    """
+    wide = lambda c: F.col(c).cast("decimal(18,0)")
+    lifted = wide("misused_later") * wide("all_cards") >= F.lit(Decimal(least_lift)) * wide("cards") * wide("all_misused")
+    suspects = compromised_merchants(transactions, cards).where(
+        (F.col("misused_later") >= least_misused) & (F.col("all_misused") > 0) & lifted).select("merchant_id", "share")
+    uses, frauds = first_uses(transactions, cards)
+    return uses.join(suspects, "merchant_id").join(frauds, "card_id", "left_anti").groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("suspect_merchants"), F.max_by("merchant_id", F.struct("share", -F.col("merchant_id"))).alias("merchant_id"),
+        F.min("first_use").alias("time"),
+    ).select("card_id", "suspect_merchants", "merchant_id", event_time().alias("first_used_at"))

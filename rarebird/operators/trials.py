@@ -218,3 +218,13 @@ def constant_models(log: DataFrame) -> DataFrame:
         F.when(F.col("_all1") == 1, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("predicted_class"),
         "repeats",
     )
+
+
+def parameter_effects(log: DataFrame) -> DataFrame:
+    """Per run and family, how the trials with each value of each parameter did on average.
+
+    Values are compared as logged; a null value is one of its own.
+    """
+    return trial_metrics(log).select("run_id", "family", F.explode("params").alias("parameter", "value"), "test_error", "auc", "exec_time").groupBy(
+        "run_id", "family", "parameter", "value").agg(
+        F.count(F.lit(1)).alias("trials"), *[F.avg(c).alias(f"{c}_mean") for c in ("test_error", "auc", "exec_time")])

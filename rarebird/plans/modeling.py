@@ -26,6 +26,10 @@ from rarebird.session import work_dir
 from rarebird.sources.tables import COMPONENTS, trial_log
 
 
+#: The tree of ``flagship_tree_eval``.
+FLAGSHIP_TREE = {"impurity": "gini", "maxDepth": 5, "maxBins": 32}
+
+
 def prepared_variant(spark: SparkSession, base_dir: str, code: int = 1, out_dir: str | None = None) -> DataFrame:
     """Prepare variant ``code`` from the raw table and return it as read back from storage."""
     balance, scaling = VARIANTS[code]
@@ -88,6 +92,22 @@ def linear_svc(spark: SparkSession, base_dir: str, max_iter: int = 50, reg_param
                                                       "aggregationDepth": aggregation_depth})
 
 
+def configured_classifier(spark: SparkSession, base_dir: str, family: str = "DT", settings: dict | None = None) -> DataFrame:
+    """Any family fitted with the caller's settings, output column names included, on the first split.
+
+    ``settings`` replace the defaults by name; a name that the family doesn't
+    have is an error.  Returns label, the prediction under its own name, and
+    fraud_share, the predicted fraud probability (null for LSVC).
+    """
+    settings = {"minInstancesPerNode": 5, "predictionCol": "flagged"} if settings is None else settings
+    train, test = assembled_split(prepared_variant(spark, base_dir, 1))
+    rename = {old: settings[name] for old, name in (("features", "featuresCol"), ("label", "labelCol")) if name in settings}
+    model = models.fit(family, train.withColumnsRenamed(rename), settings)
+    return models.score(model, test.withColumnsRenamed(rename), family, label=rename.get("label", "label")).select(
+        "txn_id", F.col(rename.get("label", "label")).alias("label"), F.col("prediction").alias(model.getPredictionCol()),
+        F.col("score").alias("fraud_share"))
+
+
 def gbt_losses(spark: SparkSession, base_dir: str, loss: str = "squared", max_depth: int = 3, max_bins: int = 32,
                max_iter: int = 50) -> DataFrame:
     """Boosted regression trees on -1/+1 targets with squared or absolute loss, cut at 0."""
@@ -111,7 +131,7 @@ def flagship_tree_eval(spark: SparkSession, base_dir: str) -> DataFrame:
     predictions in one aggregation.
     """
     train, test = assembled_split(prepared_variant(spark, base_dir, 1))
-    model = models.fit("DT", train, {"impurity": "gini", "maxDepth": 5, "maxBins": 32})
+    model = models.fit("DT", train, FLAGSHIP_TREE)
     scored = models.score(model, test, "DT").withColumn("_all", F.lit(1))
     return metrics.evaluate(scored, by=("_all",), rounded=False).drop("_all")
 

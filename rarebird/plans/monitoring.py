@@ -10,6 +10,7 @@ from rarebird.operators import grid as grids
 from rarebird.operators.caching import cached, stored
 from rarebird.operators.cleaning import dedup_by_key
 from rarebird.operators.drift import distribution_distances
+from rarebird.operators.outliers import mahalanobis_distances
 from rarebird.operators.preparation import training_fitted_sides, valid_base
 from rarebird.sources.tables import COMPONENTS, card_txn
 
@@ -28,6 +29,12 @@ def component_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return distribution_distances(rows, columns, "week")
 
 
+def unusual_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each transaction's components lie from the usual, whatever its label, to find frauds of a new kind."""
+    rows = dedup_by_key(card_txn(spark, base_dir).select("txn_id", *COMPONENTS).dropna())
+    return mahalanobis_distances(stored(rows, "transaction_components"), COMPONENTS)
+
+
 def walk_forward(valid: DataFrame, families=tuple(grids.FAMILIES)) -> DataFrame:
     """Each family trained on all earlier weeks and tested on the week that follows.
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarebird.functions.rates import rate_sql
-from rarebird.operators import ensembles
+from rarebird.operators import ensembles, stacking
+from rarebird.operators.cleaning import dedup_by_key
 from rarebird.session import work_dir
-from rarebird.sources.tables import model_predictions
+from rarebird.sources.tables import card_txn, model_predictions
 
 
 def _preds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,6 +67,17 @@ def pairwise_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return ensembles.pairwise_agreement(preds, ensembles.present_models(preds))
 
 
+def agreement_by_amount_band(spark: SparkSession, base_dir: str, starts=(0, 10, 100, 1000, 10_000)) -> DataFrame:
+    """Agreement of each model pair by transaction amount, and which of the two is right when they differ."""
+    amounts = dedup_by_key(card_txn(spark, base_dir).select("txn_id", "amount"))
+    return ensembles.agreement_by_band(model_predictions(spark, base_dir), amounts, starts)
+
+
+def stacked_ensemble(spark: SparkSession, base_dir: str, family: str = "LR", params: dict | None = None) -> DataFrame:
+    """A learned combination of the models against their majority vote, on the same held-out transactions."""
+    return stacking.compare_with_majority(model_predictions(spark, base_dir), family, params)
+
+
 def ensemble_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each model and every majority vote of two or more, written as one report table.
 
@@ -188,3 +200,21 @@ SELECT pairs.model_a, pairs.model_b,
 FROM pairs LEFT JOIN j ON j.model_a = pairs.model_a AND j.model_b = pairs.model_b
 GROUP BY pairs.model_a, pairs.model_b
 """
+
+AGREEMENT_BY_AMOUNT_BAND_SQL = """
+WITH d AS (SELECT DISTINCT model, txn_id, label, prediction FROM model_predictions),
+one AS (SELECT txn_id, model, MAX(label) AS label, MAX(prediction) AS said FROM d GROUP BY txn_id, model HAVING COUNT(*) = 1),
+m AS (SELECT * FROM (VALUES ('DT', 0), ('RF', 1), ('GBT', 2), ('LR', 3), ('LSVC', 4)) t(model, pos)),
+amounts AS (SELECT DISTINCT txn_id, amount FROM card_txn),
+pairs AS (
+  SELECT a.model AS model_a, b.model AS model_b, a.said = b.said AS same, a.label = b.label AS agreed,
+         a.said = a.label AS a_ok, b.said = b.label AS b_ok,
+         CASE WHEN amount >= 10000 THEN 10000 WHEN amount >= 1000 THEN 1000 WHEN amount >= 100 THEN 100
+              WHEN amount >= 10 THEN 10 WHEN amount IS NOT NULL THEN 0 END AS amount_from
+  FROM one a JOIN one b USING (txn_id) JOIN m ma ON a.model = ma.model JOIN m mb ON b.model = mb.model AND ma.pos < mb.pos
+  LEFT JOIN amounts USING (txn_id))
+SELECT model_a, model_b, amount_from, COUNT(*) AS common, COUNT(*) FILTER (same) AS agree,
+       CAST(COUNT(*) FILTER (same) AS DOUBLE) / COUNT(*) AS agreement,
+       COUNT(*) FILTER (NOT same AND agreed AND a_ok) AS a_right, COUNT(*) FILTER (NOT same AND agreed AND b_ok) AS b_right
+FROM pairs GROUP BY ALL
+"""

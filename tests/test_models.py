@@ -1,9 +1,11 @@
+import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from rarebird.operators import grid, models
 from rarebird.operators.features import assemble_features
 from rarebird.operators.splitting import is_train
+from rarebird.plans import modeling
 from rarebird.sources.tables import COMPONENTS
 
 
@@ -122,3 +124,14 @@ def test_forest_trees_grow_on_bootstrap_samples(spark):
     assert len({t.toDebugString.split("\n", 1)[1] for t in model.trees}) > 1
     again = models.fit("RF", data, {"numTrees": 5, "maxDepth": 3, "featureSubsetStrategy": "all"})
     assert again.toDebugString.split("\n", 1)[1] == model.toDebugString.split("\n", 1)[1]
+
+
+def test_settings_replace_defaults_and_unknown_names_fail(spark, sf001):
+    rows = modeling.configured_classifier(spark, sf001).collect()
+    assert all(r.flagged == (r.fraud_share > 0.5) for r in rows)
+    renamed = modeling.configured_classifier(spark, sf001, "LR", {"labelCol": "truth", "featuresCol": "x", "maxIter": 5})
+    assert renamed.columns == ["txn_id", "label", "prediction", "fraud_share"] and renamed.count() == len(rows)
+    plain = modeling.configured_classifier(spark, sf001, settings={}).select("txn_id", "label", "prediction")
+    assert sorted(plain.collect()) == sorted(modeling.decision_tree(spark, sf001).collect())
+    with pytest.raises(TypeError):
+        models.estimator("DT", {"numTrees": 5})

@@ -3,9 +3,11 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rarebird.operators.drift import distribution_distances
+from rarebird.operators.outliers import mahalanobis_distances
 from rarebird.operators.preparation import valid_base
 from rarebird.plans.monitoring import walk_forward, week_of
 from rarebird.sources.tables import card_txn
@@ -36,6 +38,20 @@ def test_distances_equal_a_direct_computation_with_ties_and_nulls(spark):
     assert distribution_distances(df.where("period = 1"), names).count() == 0
 
 
+def test_unusual_rows_by_their_distance(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 4)) @ rng.normal(size=(4, 4)) * [1, 100, 0.01, 1] + [5, 0, 1, 2]
+    x = np.c_[x, x[:, 0] * 2, np.full(300, 3.0)]  # one column says nothing new and one nothing at all
+    names = [f"c{k}" for k in range(x.shape[1])]
+    df = spark.createDataFrame([(k, *map(float, row)) for k, row in enumerate(x)], "txn_id long, " + ", ".join(f"{c} double" for c in names))
+    got = np.array([r.distance for r in mahalanobis_distances(df, names[:4]).orderBy("txn_id").collect()])
+    centred = x[:, :4] - x[:, :4].mean(axis=0)
+    want = np.sqrt(np.einsum("ij,jk,ik->i", centred, np.linalg.inv(np.cov(x[:, :4].T)), centred))
+    assert np.allclose(got, want) and np.isclose((got ** 2).sum(), 4 * 299)
+    assert np.allclose([r.distance for r in mahalanobis_distances(df, names).orderBy("txn_id").collect()], want, rtol=1e-6)
+    assert mahalanobis_distances(df.limit(1), names).first().distance == 0
+
+
 def test_later_weeks_never_change_earlier_rows(spark, data_dir):
     valid = valid_base(card_txn(spark, os.path.join(data_dir, "sf0.01")))
     families = ("DT", "LR")
