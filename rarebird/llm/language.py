@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarebird.llm.columns import keeps_extra_columns
 from rarebird.llm.training import held_out, training_sample
 from rarebird.llm.words import lowered_bytes
 
@@ -90,6 +91,7 @@ def fit_language_model(examples: list[tuple[str, str]], n_landmarks: int = 160,
     return model
 
 
+@keeps_extra_columns
 def identify_language(docs: DataFrame, per_language: int = 500) -> DataFrame:
     """``docs`` (doc_id, text, lang and any other columns) with held_out, lang_pred and score.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarebird.llm.columns import keeps_extra_columns
 from rarebird.llm.staging import written
 
 RESULT = ["n_lines", "n_dropped"]
@@ -47,6 +48,7 @@ def boilerplate_lines(docs: DataFrame, site: str, max_ratio: float, min_pages: i
     )
 
 
+@keeps_extra_columns
 def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and n_lines and n_dropped added.
 

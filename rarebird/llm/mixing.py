@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarebird.llm.columns import keeps_extra_columns
 from rarebird.llm.staging import written
 from rarebird.llm.words import WORD_PATTERN
 
@@ -57,6 +58,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, max
     )
 
 
+@keeps_extra_columns
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, max_repeats: int = 2, seed: int = 0
 ) -> DataFrame:

@@ -14,6 +14,7 @@ documents that are still in different groups are compared with each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarebird.llm.batches import record_batch
+from rarebird.llm.columns import keeps_extra_columns
 from rarebird.llm.graph import connected_components
 from rarebird.llm.staging import written
 from rarebird.llm.words import shingle_set
@@ -112,6 +114,22 @@ def needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / (100 + percent) - 1e-9)
 
 
+def meetings(small: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Entries of ``small`` beside those of ``large`` (columns ending in 2) that can be the larger of two similar sets.
+
+    Both hold token, doc_id, n, place and group.  From the first shingle that
+    two sets share, no more than the rest can match, which bounds the size of
+    the larger set.  Sizes are part of the join key, so sets of a hot list that
+    share too little, such as pages of one template, never meet.
+    """
+    size_class = lambda n: F.floor(F.log(n.cast("double")) / math.log(1.1)).cast("int")
+    most = F.floor(F.least((F.col("n") - F.col("place")) * (100 + percent) / percent - F.col("n"), 100 * F.col("n") / percent) + 1e-9)
+    some = small.withColumn("most", most).filter("most >= n").withColumn(
+        "sizes", F.explode(F.sequence(size_class(F.col("n")), size_class(F.col("most")))))
+    others = large.select("token", size_class(F.col("n")).alias("sizes"), *(F.col(c).alias(f"{c}2") for c in ("doc_id", "n", "place", "group")))
+    return some.join(others, ["token", "sizes"]).filter("n <= n2 and n2 <= most")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, shared: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b, n, m) whose sets are similar, by overlaps counted in each fragment and summed."""
     # First fragment: the heads.  Beyond them a pair can share no more than the longer rest.
@@ -150,6 +168,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shared: DataFrame, width: i
     )
 
 
+@keeps_extra_columns
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with n_shingles and component_id.
 
@@ -211,14 +230,12 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 75)
         .groupBy("token").agg(F.max(F.struct("k", "group"))["group"].alias("top"), F.count("*").alias("groups")).filter("groups > 1")
     )
     member = written(member.join(largest, "token").select("token", "doc_id", "n", "place", "group", "top"), "shingle-members")
-    outside = member.filter(F.col("group") != F.col("top")).drop("top")
-    inside = member.select("token", "top", *(F.col(c).alias(f"{c}2") for c in ("doc_id", "n", "place", "group")))
-    # from the first shingle that two sets share, no more than the shorter rest can match
+    outside, inside = member.filter(F.col("group") != F.col("top")), member.filter(F.col("group") == F.col("top"))
     room = F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2"))
     others = (
-        outside.join(inside, "token")
-        .filter((F.col("group") != F.col("group2")) & ((F.col("group2") == F.col("top")) | (F.col("doc_id") < F.col("doc_id2"))))
-        .filter(alike(F.col("n"), F.col("n2")) & (room >= needed(F.col("n"), F.col("n2"), percent)))
+        meetings(outside, member, percent).unionAll(meetings(inside, outside, percent))
+        .filter((F.col("group") != F.col("group2")) & alike(F.col("n"), F.col("n2")))
+        .filter(room >= needed(F.col("n"), F.col("n2"), percent))
         .select(*ordered(F.col("doc_id"), F.col("doc_id2"), F.col("n"), F.col("n2"))).distinct()
     )
     more = similar_pairs(others.join(to_hubs.select("a", "b"), ["a", "b"], "left_anti"), texts, shared, width, percent)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarebird.llm.columns import keeps_extra_columns
 from rarebird.llm.training import held_out, training_sample
 from rarebird.llm.words import lowered_bytes, mix, shingle_set, span_hashes, word_spans
 
@@ -201,6 +202,7 @@ def fit_toxicity_model(examples: list[tuple[str, int]], rounds: int = 50, decay:
     return model
 
 
+@keeps_extra_columns
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1200) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with held_out, score, predicted and spans.
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarebird.llm.columns import keeps_extra_columns
 from rarebird.llm.graph import connected_components
 from rarebird.llm.staging import written
 from rarebird.llm.vectors import is_finite, pack, unpack
@@ -156,6 +157,7 @@ def embedding_links(classes: DataFrame, least: float) -> DataFrame:
     return pairs.select(columns).repartition(tasks).mapInPandas(compare, "node long, root long, links long")
 
 
+@keeps_extra_columns
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """``vectors`` (vec_id, embedding, label and any other columns) with n_links, component_id and kept.
 

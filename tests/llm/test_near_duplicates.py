@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 from rarebird.llm.graph import connected_components
-from rarebird.llm.ngram_join import near_duplicate_documents
+from rarebird.llm.ngram_join import meetings, near_duplicate_documents
 from rarebird.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -112,3 +112,29 @@ def test_vectors_with_odd_rows(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in result.collect()}
     assert got == {i: (sum(linked(i, j) for j in ids), expected[i], expected[i] == i) for i in ids}
     assert got[300][0] > 39 and near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def _template_pages(rng, count, own, shared=80):
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    template = [word() for _ in range(shared)]
+    return [" ".join(template + [word() for _ in range(own)]) for _ in range(count)]
+
+
+def test_pages_of_a_template_that_share_too_little_never_meet(spark):
+    entry = "token long, doc_id long, n int, place int, group long"
+    # one list in which every page has a fifth of its own shingles before the first shared one
+    pages = spark.createDataFrame([(1, k, 100 + k % 3, 20 + k % 3, k) for k in range(2000)], entry)
+    assert meetings(pages, pages, 75).count() == 0
+    # sets that can still be similar do meet, the larger one in second place
+    near = spark.createDataFrame([(1, 1, 100, 3, 1), (1, 2, 110, 9, 2), (1, 3, 140, 0, 3), (2, 4, 100, 0, 4)], entry)
+    met = {(r.doc_id, r.doc_id2) for r in meetings(near, near, 75).collect()}
+    assert {(1, 2)} <= met and not any(4 in pair and pair != (4, 4) or pair == (1, 3) for pair in met)
+
+
+def test_templates_around_the_least_similarity(spark):
+    rng = random.Random(8)
+    texts = [t for own in (8, 11, 12, 13, 14, 17, 25) for t in _template_pages(rng, 30, own)]
+    texts += _template_pages(rng, 30, 11, 300) + _template_pages(rng, 4, 2)
+    rng.shuffle(texts)
+    found = check_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert 30 < len(set(found.values())) < len(texts)

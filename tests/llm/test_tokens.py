@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,6 +93,34 @@ def test_bins_hold_every_piece_and_few_are_needed(seed):
     assert sum(times for _, times in bins) <= len(room)
 
 
+def _fewest_sequences(pieces, capacity):
+    """Every way to place the pieces, one after another, into used sequences or a new one."""
+    best = len(pieces)
+
+    def place(k, room):
+        nonlocal best
+        if len(room) >= best:
+            return
+        if k == len(pieces):
+            best = len(room)
+            return
+        for i in {r: i for i, r in enumerate(room) if r >= pieces[k]}.values():
+            place(k + 1, [*room[:i], room[i] - pieces[k], *room[i + 1:]])
+        place(k + 1, [*room, capacity - pieces[k]])
+
+    place(0, [])
+    return best
+
+
+def test_small_cases_need_as_few_sequences_as_an_exhaustive_search():
+    rng = random.Random(6)
+    for _ in range(150):
+        capacity = rng.choice([10, 24, 60])
+        pieces = sorted((rng.randint(1, capacity) for _ in range(rng.randint(1, 9))), reverse=True)
+        bins = complete_bins(dict(Counter(pieces)), capacity)
+        assert sum(times for _, times in bins) == _fewest_sequences(pieces, capacity), (capacity, pieces)
+
+
 @pytest.mark.parametrize("n", [1, 1000])
 def test_a_less_full_sequence_can_save_others(n):
     """614 + 399 leaves 11 free, and only then do the other pieces fit in two sequences."""
