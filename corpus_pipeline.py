@@ -31,8 +31,16 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    return near_duplicate_documents(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(docs.columns)
+    """The document with the smallest doc_id of each group of near copies.
+
+    Of rows that repeat a doc_id one stays, and of rows without one, which are
+    in no group, one of each text.
+    """
+    kept = near_duplicate_documents(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(docs.columns)
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return kept  # the usual case, where no text has to be shuffled
+    text = F.when(F.col("doc_id").isNull(), F.sha2(F.coalesce("text", F.lit("")), 256))
+    return kept.withColumn("_text", text).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
