@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarebird.functions.events import event_date
 from rarebird.functions.rates import rate_sql
-from rarebird.operators import metrics
+from rarebird.operators import calibration, differences, metrics
 from rarebird.sources.tables import card_txn, model_predictions
 
 
@@ -77,6 +77,16 @@ def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.roc_curve(_distinct_scored(spark, base_dir))
 
 
+def calibrate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The real fraud probability behind each held-out row's score, learned from the training rows of the first split."""
+    return calibration.calibrated_scores(_distinct_scored(spark, base_dir))
+
+
+def model_differences(spark: SparkSession, base_dir: str, draws: int = 1000) -> DataFrame:
+    """Whether one model is really better than another: differences of four metrics with their 95 % intervals."""
+    return differences.model_differences(_distinct_predictions(spark, base_dir), draws)
+
+
 def fraud_amount_caught(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model: frauds caught and missed and false alarms, by count and by transaction amount.
 

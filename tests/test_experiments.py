@@ -65,3 +65,18 @@ def test_resume_without_a_stopped_run_returns_no_rows(spark, data_dir, scratch):
     spark.createDataFrame([run], EXPERIMENT_RUNS_SCHEMA).write.parquet(os.path.join(base, "experiment_runs.parquet"))
     got = experiments.resume_grid_search(spark, base, out_dir=os.path.join(scratch, "all_ended_out"))
     assert got.count() == 0 and got.columns[:4] == ["run_id", "family", "version", "repeat"]
+
+
+def test_a_race_drops_the_weaker_half_after_every_repeat(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setitem(grid.GRID_AXES, "DT", [("impurity", ["gini"]), ("maxDepth", [1, 2, 3, 4, 5]), ("maxBins", [32])])
+    rows = experiments.race_configurations(spark, os.path.join(data_dir, "sf0.001"), families=("DT",), repeats=3,
+                                           out_dir=os.path.join(scratch, "race")).collect()
+    ran = {r: {x.version for x in rows if x.repeat == r} for r in (1, 2, 3)}
+    assert [len(ran[r]) for r in (1, 2, 3)] == [5, 3, 2] and ran[3] < ran[2] < ran[1]
+    for r in (1, 2, 3):
+        mine = sorted((x for x in rows if x.repeat == r), key=lambda x: x.place)
+        assert [x.place for x in mine] == list(range(1, len(mine) + 1))
+        assert {x.version for x in mine if x.goes_on} == (ran[r + 1] if r < 3 else {mine[0].version})
+        assert len({(x.n, x.tp + x.fn) for x in mine}) == 1
+        errors = [round(sum((x.fp + x.fn) / x.n for x in rows if x.version == m.version and x.repeat <= r) / r, 3) for m in mine]
+        assert errors == sorted(errors)
