@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rarebird.llm.batches import record_batch
+from rarebird.llm.batches import parts_by_size, record_batch
 from rarebird.llm.tokenizing import ByteSigns
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -212,10 +212,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), [t or "" for t in batch["text"].to_pylist()]
-            step = 500
-            for k in range(0, len(texts), step):
-                part = texts[k:k + step]
-                rows = list(zip(ids[k:k + step], [len(t.encode()) for t in part], counter(tokenizer).count(part).tolist()))
+            ids = iter(ids)
+            for part in parts_by_size(texts):
+                rows = [(next(ids), len(t.encode()), n) for t, n in zip(part, counter(tokenizer).count(part).tolist())]
                 yield record_batch(rows, doc_id=pa.int64(), n_bytes=pa.int64(), n_tokens=pa.int64())
 
     counted = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")

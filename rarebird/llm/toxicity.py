@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarebird.llm.batches import parts_by_size
 from rarebird.llm.columns import keeps_extra_columns
 from rarebird.llm.training import held_out, training_sample
 from rarebird.llm.words import lowered_bytes, mix, shingle_set, span_hashes, word_spans
@@ -220,8 +221,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1200) ->
 
     @F.pandas_udf("struct<score double, spans array<struct<start int, end int>>>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        values = [t or "" for t in texts]
-        found = [x for k in range(0, len(values), 1000) for x in model.score(values[k:k + 1000])]
+        found = [x for part in parts_by_size(t or "" for t in texts) for x in model.score(part)]
         return pd.DataFrame({
             "score": [s for s, _ in found], "spans": [[{"start": a, "end": b} for a, b in spans] for _, spans in found]
         })

@@ -11,14 +11,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_sample(docs: DataFrame, label: str, per_label: int) -> list[tuple[str, object]]:
+def training_sample(docs: DataFrame, label: str, per_label: int, mean_length: int = 20_000) -> list[tuple[str, object]]:
     """(text, label) of at most about ``per_label`` documents of each label value, none held out.
 
     The choice is by a hash of the doc_id, so it is the same in every run.
+    Where texts are longer than ``mean_length`` characters on average, fewer are
+    chosen, so that a label's sample stays at about ``per_label * mean_length``.
     Labels are few; the sample is the only text that reaches the caller.
     """
     rows = docs.filter(F.col("text").isNotNull() & F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("texts"), F.sum(F.length("text")).alias("characters"))
+    counts = {r[label]: max(r["texts"], r["characters"] / mean_length) for r in sizes.collect()}
     if not counts:
         return []
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
