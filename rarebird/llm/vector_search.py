@@ -23,8 +23,9 @@ from rarebird.llm.vectors import is_finite, pack, unpack
 
 PAGE = 512
 #: Pages that one task searches for one block of queries.
-PAGES_A_TASK = 64
-QUERIES = 512
+PAGES_A_TASK = 16
+#: As large as such pages together, so that neither side is copied much more often than the other.
+QUERIES = 4096
 ROUTING_OBJECTS = 64
 
 
