@@ -1,32 +1,36 @@
-"""Near-duplicate embeddings by a subspace pigeonhole join.
-
-For unit vectors a cosine is a squared distance.  A rotation spreads the
-distance evenly over the components, which are cut into blocks: two vectors
-within the distance are, in one block at least, within that block's share of
-it.  Each block is joined by range on a grid over its first components, and a
-pair is verified with its whole vectors in the first block that finds it.
-Cells are cut into chunks of bounded size, so no task ever holds a whole cell.
+"""Near-duplicate embeddings: every two vectors of a label meet once, in a few large tiles.
+
+The vectors of a label are dealt into an odd number of parts.  A part is
+compared with itself and receives half of the others, one batch after another,
+so a vector travels a few times only, however many it is compared with.  For
+unit vectors a cosine is a squared distance.  A rotation spreads it evenly over
+the components, so the first of them already show that most pairs are too far
+apart; the rest are verified with their whole vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarebird.llm.columns import keeps_extra_columns
 from rarebird.llm.graph import connected_components
 from rarebird.llm.staging import written
-from rarebird.llm.vectors import is_finite, pack, unpack
-
-BLOCKS = 4
-CHUNK = 1024
-#: Grid neighbours that meet each pair of cells once.
-AHEAD = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]
+from rarebird.llm.vectors import is_finite
+
+#: A label with up to this many vectors is one part.
+SMALL = 1024
+#: Vectors of a part at most; a task holds one part.
+PART = 1 << 18
+#: Share of the rotated components that are compared first.
+FIRST = 3 / 8
 RESULT = ["n_links", "component_id", "kept"]
 
 
@@ -37,124 +41,172 @@ def rotation(size: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def block_edges(size: int) -> list[tuple[int, int]]:
-    edges = np.linspace(0, size, min(BLOCKS, size) + 1).astype(int).tolist()
-    return list(zip(edges, edges[1:]))
-
-
 def unit(matrix: np.ndarray) -> np.ndarray:
     # scaled first, so that squares of very large or small components stay finite
+    matrix = matrix.astype(np.float64)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.sqrt((matrix**2).sum(axis=1, keepdims=True))
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, block: int, least: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``a`` and ``b`` (unit vectors) with a cosine of at least ``least`` that ``block`` is the first to find."""
-    size = a.shape[1]
-    budget = 2 - 2 * least
-    x, y = a @ rotation(size), b @ rotation(size)
-
-    def near(k: int) -> np.ndarray:
-        p, q = (m[:, slice(*block_edges(size)[k])] for m in (x, y))
-        squares = (p**2).sum(axis=1)[:, None] + (q**2).sum(axis=1) - 2 * p @ q.T
-        return squares <= budget * p.shape[1] / size + 1e-9
-
-    found = near(block)
-    if same:
-        found &= np.tri(len(a), k=-1, dtype=bool).T
-    for k in range(block):
-        if found.any():
-            found &= ~near(k)
-    i, j = np.nonzero(found)
-    keep = np.concatenate([np.empty(0, bool), *(
-        (a[i[k:k + 65536]] * b[j[k:k + 65536]]).sum(axis=1) >= least for k in range(0, len(i), 65536)
-    )])
-    return i[keep], j[keep]
-
-
-def cells(x: np.ndarray, block: int, size: int, budget: float) -> np.ndarray:
-    """Grid cell of rotated vectors in one block: two components in steps of the block's largest distance."""
-    begin, end = block_edges(size)[block]
-    step = np.sqrt(budget * (end - begin) / size) + 1e-6
-    cell = np.floor(x[:, begin:begin + 2] / step).astype(int)
-    return cell if cell.shape[1] == 2 else np.hstack([cell, np.zeros_like(cell)])
-
-
-def smallest_reachable(i: np.ndarray, j: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """For each node the smallest node that the pairs (i, j), given as places in ``nodes``, connect it to."""
-    label = nodes.copy()
+@dataclass
+class Vectors:
+    """Distinct vectors, how often each occurs, and their first rotated components followed by 1 and their square sum."""
+
+    node: np.ndarray
+    copies: np.ndarray
+    whole: np.ndarray
+    first: np.ndarray
+
+    @staticmethod
+    def read(rows: pa.RecordBatch) -> Vectors:
+        whole = rows["embedding"].flatten().to_numpy().reshape(rows.num_rows, -1)
+        size = whole.shape[1]
+        turned = unit(whole) @ rotation(size)[:, :int(np.ceil(size * FIRST))]
+        first = np.column_stack([turned, np.ones(len(turned)), (turned**2).sum(axis=1)]).astype(np.float32)
+        return Vectors(rows["node"].to_numpy(), rows["copies"].to_numpy(), whole, first)
+
+    @staticmethod
+    def together(parts: list[Vectors]) -> Vectors:
+        return Vectors(*(np.concatenate([getattr(p, c) for p in parts]) for c in ("node", "copies", "whole", "first")))
+
+    def __getitem__(self, rows: slice) -> Vectors:
+        return Vectors(self.node[rows], self.copies[rows], self.whole[rows], self.first[rows])
+
+
+def linked_pairs(a: Vectors, b: Vectors, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and ``b`` of the pairs with a cosine of at least ``least``."""
+    ask = np.column_stack([-2 * a.first[:, :-2], a.first[:, -1], a.first[:, -2]])
+    # squared distances over the first components; the margin covers the rounding of single precision
+    near = ask @ b.first.T <= 2 - 2 * least + 1e-4
+    rows = np.flatnonzero(near.any(axis=1))
+    columns = np.flatnonzero(near[rows].any(axis=0))
+    x, y = unit(a.whole[rows]), unit(b.whole[columns])
+    cosine = x @ y.T
+    i, j = np.nonzero(cosine >= least - 1e-12)
+    # the order of additions in a matrix product may vary: what it can't decide is added up pair by pair
+    close = np.flatnonzero(cosine[i, j] < least + 1e-12)
+    keep = np.ones(len(i), dtype=bool)
+    keep[close] = (x[i[close]] * y[j[close]]).sum(axis=1) >= least
+    return rows[i[keep]], columns[j[keep]]
+
+
+def smallest_reachable(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places the smallest place that the pairs (i, j) connect it to."""
+    label = np.arange(size)
     while True:
         before = label.copy()
         low = np.minimum(label[i], label[j])
         np.minimum.at(label, i, low)
         np.minimum.at(label, j, low)
+        label = label[label]
         if (label == before).all():
             return label
 
 
+class Part:
+    """A part of a label's vectors, with the links found so far."""
+
+    def __init__(self, own: Vectors, least: float):
+        self.own, self.least = own, least
+        self.links = np.zeros(len(own.node), dtype=np.int64)
+        self.root = np.arange(len(own.node))
+        for k in range(0, len(own.node), SMALL):
+            self.meet(own[k:k + SMALL], k)
+
+    def meet(self, others: Vectors, place: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Links of up to ``SMALL`` other vectors, and for each an own vector that it links to (-1: none).
+
+        Vectors of this part, from ``place`` on, only meet those after them.
+        """
+        links, partner = np.zeros(len(others.node), dtype=np.int64), np.full(len(others.node), -1)
+        for k in range(place or 0, len(self.own.node), 2 * SMALL):
+            own = self.own[k:k + 2 * SMALL]
+            i, j = linked_pairs(others, own, self.least)
+            if place is not None:
+                i, j = (x[i + place < j + k] for x in (i, j))
+            if not len(i):
+                continue
+            links += np.bincount(i, own.copies[j], len(links)).astype(np.int64)
+            self.links[k:k + 2 * SMALL] += np.bincount(j, others.copies[i], len(own.node)).astype(np.int64)
+            if place is None:
+                new = partner[i] < 0
+                partner[i[new]] = j[new] + k
+            self.connect(i + place if place is not None else partner[i], j + k)
+        if place is not None:
+            self.links[place:place + len(links)] += links
+        return links, partner
+
+    def connect(self, i: np.ndarray, j: np.ndarray) -> None:
+        a, b = self.root[i], self.root[j]
+        if (a != b).any():
+            self.root = smallest_reachable(a[a != b], b[a != b], len(self.root))[self.root]
+
+    def visit(self, others: Vectors) -> pa.RecordBatch:
+        met = [self.meet(others[k:k + SMALL]) for k in range(0, len(others.node), SMALL)]
+        links, partner = (np.concatenate(x) for x in zip(*met))
+        return found(others.node, self.own.node[partner], links)
+
+    def result(self) -> pa.RecordBatch:
+        return found(self.own.node, self.own.node[self.root], self.links)
+
+
+def found(node: np.ndarray, root: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    some = links > 0
+    return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (node, root, links)], names=["node", "root", "links"])
+
+
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.RecordBatch]]:
+    """(tile, whether they visit it, rows) for successive rows of one tile that are alike in this."""
+    for batch in batches:
+        keys = np.column_stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("label", "size", "tile", "visits")])
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                yield tuple(keys[a, :3].tolist()), bool(keys[a, 3]), batch.slice(a, b - a)
+
+
+def tiles(classes: DataFrame) -> DataFrame:
+    """``classes`` with label, size and tile, once for each tile that a vector is compared in.
+
+    It belongs to one tile and visits half of its label's others, so that each
+    two vectors of equal length and label share exactly one tile in which not
+    both are visitors.  Rows of a tile lie together, visitors last.
+    """
+    sized = classes.withColumn("size", F.size("embedding"))
+    parts = F.when(F.count("*") <= SMALL, 1).otherwise(2 * F.greatest(F.lit(1), F.ceil((F.count("*") / PART - 1) / 2)) + 1)
+    kinds = written(sized.groupBy("label", "size").agg(parts.cast("int").alias("parts")), "vector-labels")
+    count = kinds.agg(F.sum("parts")).first()[0] or 1
+    return (
+        sized.join(kinds, ["label", "size"])
+        .withColumn("step", F.explode(F.sequence(F.lit(0), ((F.col("parts") - 1) / 2).cast("int"))))
+        .select("label", "size", F.pmod(F.pmod(F.xxhash64("node"), "parts") + F.col("step"), "parts").cast("int").alias("tile"),
+                (F.col("step") > 0).alias("visits"), "node", "copies", "embedding")
+        .repartition(min(10_000, 2 * count), "label", "size", "tile")
+        .sortWithinPartitions("label", "size", "tile", "visits")
+    )
+
+
 def embedding_links(classes: DataFrame, least: float) -> DataFrame:
-    """(node, root, links): per chunk pair, nodes with links, how many vectors they link to, and a connected node.
+    """(node, root, links): per tile, nodes with links, how many vectors they link to, and a connected node.
 
     ``classes`` has node, copies, label and embedding, one row for each distinct vector.
     """
-    budget = 2 - 2 * least
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for size, rows in batch.groupby(batch["embedding"].map(len)):
-                vectors = unit(np.stack(rows["embedding"].to_numpy()).astype(np.float64))
-                turned = vectors @ rotation(size)
-                for block in range(len(block_edges(size))):
-                    cell = cells(turned, block, size, budget)
-                    yield pd.DataFrame({
-                        "label": rows["label"], "size": size, "block": block, "x": cell[:, 0], "y": cell[:, 1],
-                        "node": rows["node"], "copies": rows["copies"], "vector": [pack(v) for v in vectors],
-                    })
-
-    place = ["label", "size", "block", "x", "y"]
-    kinds = "label long, size int, block int, x int, y int"
-    dealt = written(classes.mapInPandas(deal, f"{kinds}, node long, copies long, vector binary"), "vector-blocks")
-    counts = dealt.groupBy(place).agg(F.ceil(F.count("*") / CHUNK).alias("parts"))
-
-    def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        first = rows.iloc[0]
-        return pd.DataFrame({c: [first[c]] for c in [*place, "part"]} | {
-            "nodes": [pack(rows["node"].to_numpy(np.int64))], "copies": [pack(rows["copies"].to_numpy(np.int64))],
-            "vectors": [b"".join(rows["vector"])],
-        })
-
-    chunks = written(
-        dealt.join(counts, place).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).drop("parts")
-        .groupBy(*place, "part").applyInPandas(gather, f"{kinds}, part int, nodes binary, copies binary, vectors binary"),
-        "vector-chunks",
-    )
-    ahead = F.explode(F.array(*[F.struct(F.lit(x).alias("dx"), F.lit(y).alias("dy")) for x, y in AHEAD]))
-    left = (
-        chunks.withColumn("_to", ahead)
-        .withColumn("own", (F.col("_to.dx") == 0) & (F.col("_to.dy") == 0))
-        .withColumns({"x": F.col("x") + F.col("_to.dx"), "y": F.col("y") + F.col("_to.dy")}).drop("_to")
-    )
-    right = chunks.select(*place, *(F.col(c).alias(f"{c}2") for c in ("part", "nodes", "copies", "vectors")))
-    pairs = left.join(right, place).filter(~F.col("own") | (F.col("part") <= F.col("part2")))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                same = row.own and row.part == row.part2
-                i, j = linked_pairs(unpack(row.vectors, row.size), unpack(row.vectors2, row.size), row.block, least, same)
-                if not len(i):
-                    continue
-                a, b = np.frombuffer(row.nodes, np.int64)[i], np.frombuffer(row.nodes2, np.int64)[j]
-                nodes, where = np.unique(np.concatenate([a, b]), return_inverse=True)
-                others = np.concatenate([np.frombuffer(row.copies2, np.int64)[j], np.frombuffer(row.copies, np.int64)[i]])
-                links = np.bincount(where, others, len(nodes)).astype(np.int64)
-                yield pd.DataFrame({
-                    "node": nodes, "root": smallest_reachable(where[:len(a)], where[len(a):], nodes), "links": links
-                })
-
-    columns = ["size", "block", "own", "part", "nodes", "copies", "vectors", "part2", "nodes2", "copies2", "vectors2"]
-    tasks = max(1, min(10_000, chunks.count()))
-    return pairs.select(columns).repartition(tasks).mapInPandas(compare, "node long, root long, links long")
+    dealt = tiles(classes)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(stretches(batches), key=lambda x: x[0]):
+            own, part = [], None
+            for _, visits, batch in rows:
+                vectors = Vectors.read(batch)
+                if not visits:
+                    own.append(vectors)
+                elif own:
+                    part = part or Part(Vectors.together(own), least)
+                    yield part.visit(vectors)
+            if own:
+                yield (part or Part(Vectors.together(own), least)).result()
+
+    return dealt.mapInArrow(compare, "node long, root long, links long")
 
 
 @keeps_extra_columns
@@ -174,7 +226,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
         is_finite(F.col("embedding")) & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False))
         & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     )
-    key = F.when(usable, F.sha2(F.concat_ws(",", F.col("label").cast("string"), F.transform("embedding", lambda x: (x + 0.0).cast("string"))), 256))
+    key = F.when(usable, F.unhex(F.sha2(F.concat_ws(",", F.col("label").cast("string"), F.transform("embedding", lambda x: (x + 0.0).cast("string"))), 256)))
     rows = vectors.withColumn("_key", key)
     classes = written(
         rows.filter("_key is not null").groupBy("_key").agg(

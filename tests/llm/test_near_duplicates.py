@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 
 from rarebird.llm.graph import connected_components
 from rarebird.llm.ngram_join import meetings, near_duplicate_documents
-from rarebird.llm.vector_dedup import near_duplicate_vectors
+from rarebird.llm.vector_dedup import near_duplicate_vectors, tiles
+from rarebird.session import checkpoint_root
 
 
 def components(nodes, linked):
@@ -114,6 +116,31 @@ def test_vectors_with_odd_rows(spark):
     assert got[300][0] > 39 and near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_many_vectors_of_a_label_meet_once_and_travel_little(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((3000, 64))
+    vectors[1::3] = vectors[::3] + rng.standard_normal((1000, 64)) * 0.35
+    vectors[2000:2400] = vectors[7] + rng.standard_normal((400, 64)) * 0.25
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    stored = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark)).rglob("*.parquet"))
+    before = stored()
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(table).collect()}
+    assert stored() - before < 3 * vectors.nbytes
+    unit = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    expected = components(range(3000), lambda a, b: linked[a, b])
+    assert got == {k: (int(linked[k].sum()) - 1, expected[k]) for k in range(3000)}
+    assert len(set(expected.values())) < 2600 and sum(n > 100 for n, _ in got.values()) > 300
+
+    dealt = tiles(table.selectExpr("vec_id AS node", "1L AS copies", "CAST(label AS long) AS label", "embedding"))
+    assert dealt.count() == 2 * len(vectors)
+    places = dealt.select("node", "tile", "visits").toPandas()
+    met = places[~places["visits"]].merge(places, on="tile").query("node_x != node_y")
+    met = met[met["visits_y"] | (met["node_x"] < met["node_y"])]
+    assert len(met) == 3000 * 2999 // 2
+
+
 def _template_pages(rng, count, own, shared=80):
     word = lambda: "".join(rng.choices("abcdefgh", k=6))
     template = [word() for _ in range(shared)]
