@@ -215,8 +215,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1200) ->
     hold one class only.  Of several labels of one doc_id the highest counts.
     """
     one_each = labels.filter("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    labelled = docs.select("doc_id", "text").join(one_each, "doc_id")
-    model = fit_toxicity_model(training_sample(labelled, "_toxic", per_label))
+    model = fit_toxicity_model(training_sample(docs, "_toxic", per_label, labels=one_each))
     docs = docs.drop(*RESULT)
 
     @F.pandas_udf("struct<score double, spans array<struct<start int, end int>>>")

@@ -27,3 +27,10 @@ def test_samples_of_long_texts_are_smaller(spark):
     short, long = (sum(label == kind for _, label in sample) for kind in (0, 1))
     assert 300 < short < 500 and 20 < long < 65
     assert len(training_sample(docs.limit(0), "kind", 400)) == 0
+
+
+def test_samples_are_the_same_when_labels_are_a_table_of_their_own(spark):
+    docs = spark.createDataFrame([(k % 900, f"text {k}" if k % 7 else None, k % 900 % 3 or None) for k in range(1_000)], "doc_id long, text string, kind int")
+    labels = docs.select("doc_id", "kind").distinct()
+    sample = training_sample(docs.drop("kind"), "kind", per_label=100, labels=labels)
+    assert sample == training_sample(docs, "kind", per_label=100) and 120 < len(sample) < 280
