@@ -3,9 +3,10 @@
 import os
 from datetime import datetime
 
-from rarebird.operators import grid
+from rarebird.operators import caching, grid
 from rarebird.plans import experiments
-from rarebird.sources.tables import EXPERIMENT_RUNS_SCHEMA, TRIAL_LOG_SCHEMA, card_txn
+from rarebird.plans.modeling import assembled_repeats
+from rarebird.sources.tables import COMPONENTS, EXPERIMENT_RUNS_SCHEMA, TRIAL_LOG_SCHEMA, card_txn
 
 
 def test_resume_fits_only_missing_trials_once_and_ends_the_run(spark, data_dir, scratch):
@@ -80,3 +81,16 @@ def test_a_race_drops_the_weaker_half_after_every_repeat(spark, data_dir, scratc
         assert len({(x.n, x.tp + x.fn) for x in mine}) == 1
         errors = [round(sum((x.fp + x.fn) / x.n for x in rows if x.version == m.version and x.repeat <= r) / r, 3) for m in mine]
         assert errors == sorted(errors)
+
+
+def test_small_training_data_are_read_by_few_tasks_and_large_ones_keep_theirs(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    columns = [(F.col("id") * k % 7).cast("double").alias(c) for k, c in enumerate(COMPONENTS, 1)]
+    prepared = spark.range(1, 201, numPartitions=6).select(F.col("id").alias("txn_id"), *columns, (F.col("id") % 2).cast("double").alias("label"))
+    for most, partitions in ((200, 1), (60, 4), (10, 6)):
+        monkeypatch.setattr(caching, "ROWS_PER_PARTITION", most)
+        _, splits = assembled_repeats(prepared, [1, 2])
+        for train, test in splits.values():
+            assert train.rdd.getNumPartitions() == test.rdd.getNumPartitions() == partitions
+            assert sorted(r.txn_id for r in train.union(test).collect()) == list(range(1, 201))
