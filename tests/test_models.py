@@ -126,6 +126,14 @@ def test_forest_trees_grow_on_bootstrap_samples(spark):
     assert again.toDebugString.split("\n", 1)[1] == model.toDebugString.split("\n", 1)[1]
 
 
+def test_trees_of_an_ensemble_are_wrapped_only_when_asked_for(spark):
+    data = assemble_features(_planted(spark, 60)).coalesce(1)
+    for family, size in (("RF", {"numTrees": 3}), ("GBT", {"maxIter": 3})):
+        model = models.fit(family, data, {**size, "maxDepth": 2})
+        assert "trees" not in vars(model)
+        assert len(model.trees) == model.getNumTrees == 3 and model.trees[0].depth <= 2
+
+
 def test_settings_replace_defaults_and_unknown_names_fail(spark, sf001):
     rows = modeling.configured_classifier(spark, sf001).collect()
     assert all(r.flagged == (r.fraud_share > 0.5) for r in rows)
