@@ -1,6 +1,7 @@
 """Experiment jobs end to end on small tables: a stopped run is finished from its trial log."""
 
 import os
+import threading
 from datetime import datetime
 
 from rarebird.operators import caching, grid
@@ -83,6 +84,28 @@ def test_a_race_drops_the_weaker_half_after_every_repeat(spark, data_dir, scratc
         assert errors == sorted(errors)
 
 
+def test_a_family_races_on_while_another_is_still_in_its_first_repeat(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setitem(grid.GRID_AXES, "DT", [("maxDepth", [1, 2, 3])])
+    monkeypatch.setitem(grid.GRID_AXES, "LR", [("maxIter", [5, 6])])
+    ahead, waited = threading.Event(), []
+
+    def trial(family, version, params, repeat, train, test):
+        # Made-up counts: a higher version makes more errors. LR waits until DT is in its second repeat.
+        if (family, repeat) == ("DT", 2):
+            ahead.set()
+        if (family, repeat) == ("LR", 1):
+            waited.append(ahead.wait(60))
+        return family, version, repeat, {k: str(v) for k, v in params.items()}, 20, 10 - version, 0, version, 10, 0.5, None
+
+    monkeypatch.setattr(grid, "attempt_trial", trial)
+    rows = experiments.race_configurations(spark, os.path.join(data_dir, "sf0.001"), families=("LR", "DT"), repeats=2,
+                                           out_dir=os.path.join(scratch, "side_by_side")).collect()
+    assert waited == [True, True]
+    assert sorted((r.family, r.repeat, r.version, r.place, r.goes_on) for r in rows) == [
+        ("DT", 1, 1, 1, True), ("DT", 1, 2, 2, True), ("DT", 1, 3, 3, False), ("DT", 2, 1, 1, True), ("DT", 2, 2, 2, False),
+        ("LR", 1, 1, 1, True), ("LR", 1, 2, 2, False), ("LR", 2, 1, 1, True)]
+
+
 def test_small_training_data_are_read_by_few_tasks_and_large_ones_keep_theirs(spark, monkeypatch):
     from pyspark.sql import functions as F
 
